@@ -41,10 +41,11 @@ def null_profile(df: DataFrame, cols: Sequence[str], is_missing: Callable[[str],
     half away from zero to 2 places and banded: critical > 50, high > 20,
     medium > 5, else low.
     """
-    rows = df.agg(F.count(F.lit(1))).scalar()
-    counts = missing_counts(df, cols, is_missing).where(F.col("missing") > 0)
-    top = counts.orderBy(F.col("missing").desc(), F.col("column_name").asc()).limit(k)
-    pct = percent(F.col("missing"), rows)
+    counts = per_column(df, cols, {"missing": lambda c: F.count_if(is_missing(c)),
+                                   "rows": lambda c: F.count(F.lit(1))})
+    top = (counts.where(F.col("missing") > 0)
+           .orderBy(F.col("missing").desc(), F.col("column_name").asc()).limit(k))
+    pct = percent(F.col("missing"), F.col("rows"))
     return top.select("column_name", F.col("missing").cast("bigint").alias("missing"),
                       pct.alias("missing_pct"),
                       band(pct, [(50, "critical"), (20, "high"), (5, "medium")], "low").alias("band"))
@@ -125,13 +126,21 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000)
 
 
 def approx_distinct(df: DataFrame, cols: Sequence[str], is_missing: Callable[[str], Column],
-                    rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ distinct estimates per column."""
-    rows = df.agg(F.count(F.lit(1))).scalar()
+                    lg_config_k: int = 14) -> DataFrame:
+    """Exact row count and HyperLogLog distinct estimates per column, one pass.
+
+    Each column gets a mergeable HLL sketch of ``2^lg_config_k`` buckets
+    (16 KB at the default, relative standard error about 0.8%); tasks build
+    partial sketches and Spark unions them, so memory does not grow with the
+    data. Small cardinalities are counted exactly before the sketch switches
+    to estimation.
+    """
     est = per_column(df, cols, {
-        "approx_distinct": lambda c: F.approx_count_distinct(F.when(~is_missing(c), F.col(c)), rsd),
+        "rows": lambda c: F.count(F.lit(1)),
+        "approx_distinct": lambda c: F.hll_sketch_estimate(
+            F.hll_sketch_agg(F.when(~is_missing(c), F.col(c)), lg_config_k)),
     })
-    return est.select("column_name", rows.cast("bigint").alias("rows"),
+    return est.select("column_name", F.col("rows").cast("bigint").alias("rows"),
                       F.col("approx_distinct").cast("bigint").alias("approx_distinct"))
 
 

@@ -21,7 +21,7 @@ from flightlake.functions.text import (
 from flightlake.operators.relational import filter_any_null, keep_first
 from flightlake.plans.schema import (
     AIRPORT_CODE_WIDTH, CLEAN_SCHEMA, COORDINATE_BOUNDS, COUNT_COLUMNS, DATE_COLUMNS,
-    ORDER_COLUMN, RAW_TABLE, SILVER_SCHEMA, SILVER_TABLE, SOURCE_COLUMNS, TEXT_WIDTHS,
+    ORDER_COLUMN, RAW_TABLE, RAW_TEXT_COLUMNS, SILVER_SCHEMA, SILVER_TABLE, SOURCE_COLUMNS, TEXT_WIDTHS,
 )
 from flightlake.sources import tables
 
@@ -126,7 +126,7 @@ def layer_null_comparison(raw: DataFrame) -> DataFrame:
         cleaned = clean_column(name, value)
         if name in COUNT_COLUMNS:
             unknown = coerce_double(value).isNull()
-        elif isinstance(CLEAN_SCHEMA[name].dataType, type(CLEAN_SCHEMA["event_id"].dataType)):
+        elif name in TEXT_WIDTHS or name in RAW_TEXT_COLUMNS:
             unknown = cleaned.isNull() | (cleaned == F.lit(UNKNOWN))
         else:
             unknown = cleaned.isNull()
@@ -173,13 +173,11 @@ def write_silver(spark: SparkSession, raw: DataFrame, silver_path: str,
     A full refresh: a rerun after a stop replaces the table, never appends.
     Returns the load report (rows read, duplicates removed, rows loaded).
     """
-    silver = raw_to_silver(raw, loaded_at)
-    tables.overwrite(silver, silver_path)
-    loaded = spark.read.parquet(silver_path)
-    audit = load_audit(raw).select("rows_read", "duplicates_removed", "rows_loaded").first()
-    report = audit.asDict()
-    report["rows_loaded_written"] = loaded.count()
-    return report
+    tables.overwrite(raw_to_silver(raw, loaded_at), silver_path)
+    rows_read = raw.count()
+    rows_loaded = spark.read.parquet(silver_path).count()
+    return {"rows_read": rows_read, "duplicates_removed": rows_read - rows_loaded,
+            "rows_loaded": rows_loaded}
 
 
 def merge_into_silver(spark: SparkSession, silver_path: str, raw: DataFrame,
@@ -234,3 +232,57 @@ __all__ = [
     "load_audit", "merge_into_silver", "merge_new_events", "missing_coordinate_sample",
     "raw_to_silver", "to_silver", "write_silver",
 ]
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+def _sql_literal_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_clean_column(name: str) -> str:
+    from flightlake.functions.text import UNICODE_WHITESPACE, UNKNOWN_TOKENS
+
+    ws = UNICODE_WHITESPACE.replace("'", "''")
+    raw = f"CASE WHEN {name} IS NULL OR {name} IN ({_sql_literal_list(READ_MISSING_TOKENS)}) THEN NULL ELSE {name} END"
+    trimmed = f"trim({raw}, '{ws}')"
+    number = (f"CASE WHEN regexp_full_match({trimmed}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+              f"THEN TRY_CAST({trimmed} AS DOUBLE) END")
+    if name in TEXT_WIDTHS:
+        source = f"trim(split_part({trimmed}, '(', 1), '{ws}')" if name == "injury_severity" else trimmed
+        norm = (f"CASE WHEN {source} IS NULL OR lower({source}) IN ({_sql_literal_list(UNKNOWN_TOKENS)}) "
+                f"THEN 'UNKNOWN' ELSE {source} END")
+        return f"substring({norm}, 1, {TEXT_WIDTHS[name]})"
+    if name in DATE_COLUMNS:
+        return (f"CAST(coalesce(try_strptime({raw}, '%Y-%m-%d'), try_strptime({raw}, '%d-%m-%Y'), "
+                f"try_strptime({raw}, '%d/%m/%Y')) AS DATE)")
+    if name in COUNT_COLUMNS:
+        return f"coalesce(TRY_CAST(trunc({number}) AS INTEGER), 0)"
+    if name in COORDINATE_BOUNDS:
+        return f"CASE WHEN abs({number}) <= {COORDINATE_BOUNDS[name]} THEN TRY_CAST({trimmed} AS DECIMAL(10,6)) END"
+    if name == "amateur_built":
+        return f"coalesce(lower({raw}) IN ('yes', 'y', 'true', '1'), false)"
+    return raw
+
+
+CLEAN_FIELDS_SQL = ("SELECT CAST(record_no AS BIGINT) AS record_no, "
+                    + ", ".join(f"{_sql_clean_column(c)} AS {c}" for c in SOURCE_COLUMNS)
+                    + " FROM accident_extract")
+
+RAW_LOAD_AUDIT_SQL = f"""
+WITH c AS ({CLEAN_FIELDS_SQL}),
+s AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY record_no) = 1)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM c) AS rows_read,
+       (SELECT CAST(count(*) AS BIGINT) FROM c) - CAST(count(*) AS BIGINT) AS duplicates_removed,
+       CAST(count(*) AS BIGINT) AS rows_loaded,
+       CAST(count(latitude) AS BIGINT) AS valid_latitudes,
+       CAST(count(longitude) AS BIGINT) AS valid_longitudes,
+       CAST(count(*) FILTER (WHERE latitude IS NULL) AS BIGINT) AS missing_latitudes,
+       CAST(count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS BIGINT) AS missing_either
+FROM s
+"""
+
+MISSING_COORDINATE_SAMPLE_SQL = """
+SELECT event_id, event_date, location, country, latitude, longitude FROM accident_events
+WHERE latitude IS NULL OR longitude IS NULL ORDER BY event_id ASC LIMIT 5
+"""

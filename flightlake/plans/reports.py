@@ -279,14 +279,18 @@ FROM fo JOIN top ON fo.purpose = top.purpose JOIN dim_time t ON fo.time_key = t.
 """
 
 
-def fatal_events(silver: DataFrame) -> DataFrame:
-    """Events with at least one death, most deaths first (then by id)."""
+def fatal_rows(silver: DataFrame) -> DataFrame:
+    """Events with at least one death: id, date, aircraft, country, deaths, phase, weather."""
     return (silver.where(F.col("total_fatal_injuries") > 0)
             .select("event_id", "event_date", "make", "model", "country",
                     F.col("total_fatal_injuries").cast("int").alias("deaths"),
                     F.col("broad_phase_of_flight").alias("phase"),
-                    F.col("weather_condition").alias("weather"))
-            .orderBy(F.col("deaths").desc(), F.col("event_id").asc()))
+                    F.col("weather_condition").alias("weather")))
+
+
+def fatal_events(silver: DataFrame) -> DataFrame:
+    """Events with at least one death, most deaths first (then by id)."""
+    return fatal_rows(silver).orderBy(F.col("deaths").desc(), F.col("event_id").asc())
 
 
 FATAL_EVENTS_SQL = """
