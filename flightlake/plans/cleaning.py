@@ -160,7 +160,7 @@ def merge_new_events(silver: DataFrame, raw: DataFrame, loaded_at: _dt.datetime
     """
     incoming = raw_to_silver(raw, loaded_at)
     new = incoming.join(silver.select("event_id"), "event_id", "left_anti")
-    return silver.select(*SILVER_SCHEMA.fieldNames()).unionByName(new.select(*SILVER_SCHEMA.fieldNames()))
+    return silver.unionByName(tables.conform(new, silver.schema))
 
 
 # ---------------------------------------------------------------- jobs
@@ -184,13 +184,15 @@ def merge_into_silver(spark: SparkSession, silver_path: str, raw: DataFrame,
                       loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Insert events not yet present into the stored silver table, in place.
 
-    Only ids absent from the table are appended, so a rerun is a no-op.
-    The new rows are computed against the stored ids before anything is
-    written; the append is one commit.
+    Only ids absent from the table are appended, so a rerun is a no-op. New
+    rows take the stored table's column types. They are staged in full
+    before the append, so the append (one commit) never reads the table it
+    is writing to.
     """
     stored = spark.read.parquet(silver_path)
     new = (raw_to_silver(raw, loaded_at)
            .join(stored.select("event_id"), "event_id", "left_anti"))
+    new = tables.conform(new, stored.schema)
     staged_path = tables.shared_work_dir(spark)
     tables.overwrite(new, staged_path)
     tables.append(spark.read.parquet(staged_path), silver_path)
