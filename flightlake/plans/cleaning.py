@@ -57,7 +57,7 @@ def clean_fields(raw: DataFrame) -> DataFrame:
     for name in SOURCE_COLUMNS:
         value = null_missing(F.col(name).cast("string"), READ_MISSING_TOKENS)
         cols.append(clean_column(name, value).cast(CLEAN_SCHEMA[name].dataType).alias(name))
-    return raw.select(*cols)
+    return tables.spread(raw).select(*cols)
 
 
 def first_records(clean: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def layer_null_comparison(raw: DataFrame) -> DataFrame:
         flags.append(unknown.alias(f"silver:{name}"))
     flags.append(truncate_text(normalize_unknown(null_missing(F.col("event_id").cast("string"))),
                                TEXT_WIDTHS["event_id"]).alias("_id"))
-    flagged = raw.select(*flags)
+    flagged = tables.spread(raw).select(*flags)
     per_event = flagged.groupBy("_id").agg(
         *[F.sum(F.col(f"`raw:{c}`").cast("long")).alias(f"raw:{c}") for c in SOURCE_COLUMNS],
         F.min(F.struct(ORDER_COLUMN, *[F.col(f"`silver:{c}`") for c in SOURCE_COLUMNS]))
@@ -226,7 +226,8 @@ def run_silver_merge_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the folder's event table to the work folder, then merge the extract into it."""
     path = tables.shared_work_dir(spark) + "/silver"
     tables.overwrite(tables.read_table(spark, folder, SILVER_TABLE), path)
-    return merge_into_silver(spark, path, tables.read_table(spark, folder, RAW_TABLE))
+    merged = merge_into_silver(spark, path, tables.read_table(spark, folder, RAW_TABLE))
+    return tables.conform(merged, SILVER_SCHEMA)
 
 
 __all__ = [

@@ -8,6 +8,7 @@ one projection. Each row carries its position in the delivery stream so that
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ CP1252_HIGH = (
 )
 LATIN1_HIGH = "".join(chr(b) for b in range(0x80, 0xA0))
 
+# URI scheme and authority, removed so that "file:///x" and "file:/x" compare equal.
+SCHEME_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 
 def text_schema(columns: Sequence[str]) -> StructType:
     """An all-string, nullable schema for the given column names."""
@@ -31,26 +35,35 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 
 def csv_scan(spark: SparkSession, path: str, columns: Sequence[str], encoding: str = "cp1252",
-             multiline: bool = False, order_col: str = "record_no") -> DataFrame:
+             order_col: str = "record_no") -> DataFrame:
     """Read headed CSV files as text, null the missing tokens, add a position.
 
-    ``cp1252`` is read as ISO-8859-1 and its 0x80-0x9F range translated, since
-    the CSV reader does not accept that charset name. Doubled quotes inside
-    quoted fields are unescaped. ``multiline`` allows newlines inside quoted
-    fields, at the price of reading each file in one task. The position
-    ``order_col`` increases with file path and offset.
+    Columns are taken by position (the header line is skipped). ``cp1252``
+    is read as ISO-8859-1 and its 0x80-0x9F range translated, since the CSV
+    reader does not accept that charset name. Doubled quotes inside quoted
+    fields are unescaped and quoted fields may hold newlines, so each file is
+    read whole by one task; a delivery of many files reads in parallel.
+
+    ``order_col`` orders records by file path, then by line: the file's rank
+    among the sorted input paths times 2^33, plus the record's index within
+    its task. The rank table has one row per input file (a bounded,
+    broadcast side).
     """
-    charset = "ISO-8859-1" if encoding.lower() in ("cp1252", "windows-1252") else encoding
+    cp1252 = encoding.lower() in ("cp1252", "windows-1252")
     raw = (spark.read.schema(text_schema(columns))
-           .option("header", True).option("escape", '"').option("encoding", charset)
-           .option("multiLine", multiline).option("mode", "PERMISSIVE")
-           .option("nullValue", None).option("emptyValue", "")
+           .option("header", True).option("escape", '"').option("multiLine", True)
+           .option("encoding", "ISO-8859-1" if cp1252 else encoding)
+           .option("mode", "PERMISSIVE")
            .csv(path))
-    if charset != encoding and encoding.lower() in ("cp1252", "windows-1252"):
-        raw = raw.select(*[F.translate(F.col(c), LATIN1_HIGH, CP1252_HIGH).alias(c) for c in columns])
-    position = F.monotonically_increasing_id()
-    return (raw.withColumn(order_col, position)
-            .select(order_col, *[null_missing(c, READ_MISSING_TOKENS).alias(c) for c in columns]))
+    files = sorted(re.sub(SCHEME_PATTERN, "", f) for f in raw.inputFiles())
+    ranks = spark.createDataFrame(list(enumerate(files)), "_rank long, _file string")
+    located = raw.select("*", F.regexp_replace("_metadata.file_path", SCHEME_PATTERN, "").alias("_file"),
+                         F.monotonically_increasing_id().alias("_row"))
+    positioned = located.join(F.broadcast(ranks), "_file")
+    position = F.col("_rank") * F.lit(1 << 33) + F.col("_row") % F.lit(1 << 33)
+    text = {c: F.translate(F.col(c), LATIN1_HIGH, CP1252_HIGH) if cp1252 else F.col(c) for c in columns}
+    return positioned.select(position.alias(order_col),
+                             *[null_missing(text[c], READ_MISSING_TOKENS).alias(c) for c in columns])
 
 
 def parquet_extract(spark: SparkSession, path: str, columns: Sequence[str],

@@ -67,6 +67,19 @@ def shared_work_dir(spark: SparkSession) -> str:
     return os.path.join(str(base), f"flightlake-{uuid.uuid4().hex}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all task slots when it has fewer partitions.
+
+    For CPU-heavy per-row work over inputs that arrive in few splits (small
+    files, few row groups). Inputs with at least one split per slot, the
+    normal case for large tables, pass through without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under ``name`` and return the view as a DataFrame."""
     df.createOrReplaceTempView(name)

@@ -90,7 +90,7 @@ def test_layout_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="layout-"), "silver")
     storage.write_layout(silver, path)
     back = spark.read.parquet(path)
-    expected = silver.withColumn("event_year", F.year("event_date"))
+    expected = tables.conform(silver, cleaning.SILVER_SCHEMA).withColumn("event_year", F.year("event_date"))
     assert back.columns == expected.columns
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
