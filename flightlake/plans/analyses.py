@@ -24,7 +24,6 @@ from flightlake.operators.aggregates import (
     box_stats, correlation_matrix, crosstab, linear_trend, measure_totals, peak_flag, top_k,
     value_counts, with_share,
 )
-from flightlake.operators.relational import keep_top_groups
 from flightlake.plans.schema import INJURY_COLUMNS, RAW_TABLE, SILVER_TABLE
 from flightlake.sources import tables
 
@@ -573,37 +572,133 @@ def _raw(spark: SparkSession, folder: str, cols: Sequence[str]) -> DataFrame:
     return tables.read_table(spark, folder, RAW_TABLE, cols)
 
 
-def run_phase_counts(spark, folder): return phase_counts(_silver(spark, folder))
-def run_purpose_counts(spark, folder): return purpose_counts(_silver(spark, folder))
-def run_weather_shares(spark, folder): return weather_shares(_silver(spark, folder))
-def run_schedule_counts(spark, folder): return schedule_counts(_silver(spark, folder))
-def run_phase_risk_matrix(spark, folder): return phase_risk_matrix(_silver(spark, folder))
-def run_damage_ranking(spark, folder): return damage_ranking(_silver(spark, folder))
-def run_severity_shares(spark, folder): return severity_shares(_silver(spark, folder))
-def run_damage_shares(spark, folder): return damage_shares(_silver(spark, folder))
-def run_people_totals(spark, folder): return people_totals(_silver(spark, folder))
-def run_top_countries(spark, folder): return top_countries(_silver(spark, folder))
-def run_top_makes(spark, folder): return top_makes(_silver(spark, folder))
-def run_top_models(spark, folder): return top_models(_silver(spark, folder))
-def run_category_counts(spark, folder): return category_counts(_silver(spark, folder))
-def run_engine_type_counts(spark, folder): return engine_type_counts(_silver(spark, folder))
-def run_engine_number_counts(spark, folder): return engine_number_counts(_silver(spark, folder))
-def run_amateur_shares(spark, folder): return amateur_shares(_silver(spark, folder))
-def run_events_per_year(spark, folder): return events_per_year(_silver(spark, folder))
-def run_yearly_trend(spark, folder): return yearly_trend(_silver(spark, folder))
-def run_modern_trend(spark, folder): return modern_trend(_silver(spark, folder))
-def run_severity_by_year(spark, folder): return severity_by_year(_silver(spark, folder))
-def run_month_distribution(spark, folder): return month_distribution(_silver(spark, folder))
-def run_monthly_variability(spark, folder): return monthly_variability(_silver(spark, folder))
-def run_event_calendar(spark, folder): return event_calendar(_silver(spark, folder))
-def run_countries_by_decade(spark, folder): return countries_by_decade(_silver(spark, folder))
-def run_silver_correlation(spark, folder): return silver_correlation(_silver(spark, folder))
-def run_raw_events_per_year(spark, folder): return raw_events_per_year(_raw(spark, folder, ["event_date"]))
-def run_raw_top_makes(spark, folder): return raw_top_makes(_raw(spark, folder, ["make"]))
-def run_raw_top_countries(spark, folder): return raw_top_countries(_raw(spark, folder, ["country"]))
-def run_raw_severity_shares(spark, folder): return raw_severity_shares(_raw(spark, folder, ["injury_severity"]))
-def run_raw_people_totals(spark, folder): return raw_people_totals(_raw(spark, folder, INJURY_COLUMNS))
-def run_raw_month_distribution(spark, folder): return raw_month_distribution(_raw(spark, folder, ["event_date"]))
-def run_raw_monthly_variability(spark, folder): return raw_monthly_variability(_raw(spark, folder, ["event_date"]))
-def run_raw_correlation(spark, folder):
+def run_phase_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return phase_counts(_silver(spark, folder))
+
+
+def run_purpose_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return purpose_counts(_silver(spark, folder))
+
+
+def run_weather_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_shares(_silver(spark, folder))
+
+
+def run_schedule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule_counts(_silver(spark, folder))
+
+
+def run_phase_risk_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return phase_risk_matrix(_silver(spark, folder))
+
+
+def run_damage_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return damage_ranking(_silver(spark, folder))
+
+
+def run_severity_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return severity_shares(_silver(spark, folder))
+
+
+def run_damage_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return damage_shares(_silver(spark, folder))
+
+
+def run_people_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return people_totals(_silver(spark, folder))
+
+
+def run_top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return top_countries(_silver(spark, folder))
+
+
+def run_top_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return top_makes(_silver(spark, folder))
+
+
+def run_top_models(spark: SparkSession, folder: str) -> DataFrame:
+    return top_models(_silver(spark, folder))
+
+
+def run_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return category_counts(_silver(spark, folder))
+
+
+def run_engine_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return engine_type_counts(_silver(spark, folder))
+
+
+def run_engine_number_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return engine_number_counts(_silver(spark, folder))
+
+
+def run_amateur_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return amateur_shares(_silver(spark, folder))
+
+
+def run_events_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return events_per_year(_silver(spark, folder))
+
+
+def run_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly_trend(_silver(spark, folder))
+
+
+def run_modern_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return modern_trend(_silver(spark, folder))
+
+
+def run_severity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return severity_by_year(_silver(spark, folder))
+
+
+def run_month_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return month_distribution(_silver(spark, folder))
+
+
+def run_monthly_variability(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_variability(_silver(spark, folder))
+
+
+def run_event_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return event_calendar(_silver(spark, folder))
+
+
+def run_countries_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    return countries_by_decade(_silver(spark, folder))
+
+
+def run_silver_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return silver_correlation(_silver(spark, folder))
+
+
+def run_raw_events_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_events_per_year(_raw(spark, folder, ["event_date"]))
+
+
+def run_raw_top_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_top_makes(_raw(spark, folder, ["make"]))
+
+
+def run_raw_top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_top_countries(_raw(spark, folder, ["country"]))
+
+
+def run_raw_severity_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_severity_shares(_raw(spark, folder, ["injury_severity"]))
+
+
+def run_raw_people_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_people_totals(_raw(spark, folder, INJURY_COLUMNS))
+
+
+def run_raw_month_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_month_distribution(_raw(spark, folder, ["event_date"]))
+
+
+def run_raw_monthly_variability(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_monthly_variability(_raw(spark, folder, ["event_date"]))
+
+
+def run_raw_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return raw_correlation(_raw(spark, folder, ["event_date", "number_of_engines", *INJURY_COLUMNS]))

@@ -20,7 +20,7 @@ from flightlake.functions.text import (
 )
 from flightlake.operators.relational import filter_any_null, keep_first
 from flightlake.plans.schema import (
-    AIRPORT_CODE_WIDTH, CLEAN_SCHEMA, COORDINATE_BOUNDS, COUNT_COLUMNS, DATE_COLUMNS,
+    CLEAN_SCHEMA, COORDINATE_BOUNDS, COUNT_COLUMNS, DATE_COLUMNS,
     ORDER_COLUMN, RAW_TABLE, RAW_TEXT_COLUMNS, SILVER_SCHEMA, SILVER_TABLE, SOURCE_COLUMNS, TEXT_WIDTHS,
 )
 from flightlake.sources import tables
@@ -57,7 +57,7 @@ def clean_fields(raw: DataFrame) -> DataFrame:
     for name in SOURCE_COLUMNS:
         value = null_missing(F.col(name).cast("string"), READ_MISSING_TOKENS)
         cols.append(clean_column(name, value).cast(CLEAN_SCHEMA[name].dataType).alias(name))
-    return tables.spread(raw).select(*cols)
+    return tables.spread(raw, ORDER_COLUMN).select(*cols)
 
 
 def first_records(clean: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def layer_null_comparison(raw: DataFrame) -> DataFrame:
         flags.append(unknown.alias(f"silver:{name}"))
     flags.append(truncate_text(normalize_unknown(null_missing(F.col("event_id").cast("string"))),
                                TEXT_WIDTHS["event_id"]).alias("_id"))
-    flagged = tables.spread(raw).select(*flags)
+    flagged = tables.spread(raw, ORDER_COLUMN).select(*flags)
     per_event = flagged.groupBy("_id").agg(
         *[F.sum(F.col(f"`raw:{c}`").cast("long")).alias(f"raw:{c}") for c in SOURCE_COLUMNS],
         F.min(F.struct(ORDER_COLUMN, *[F.col(f"`silver:{c}`") for c in SOURCE_COLUMNS]))
@@ -231,7 +231,7 @@ def run_silver_merge_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [
-    "AIRPORT_CODE_WIDTH", "clean_column", "clean_fields", "first_records", "layer_null_comparison",
+    "SILVER_SCHEMA", "clean_column", "clean_fields", "first_records", "layer_null_comparison",
     "load_audit", "merge_into_silver", "merge_new_events", "missing_coordinate_sample",
     "raw_to_silver", "to_silver", "write_silver",
 ]

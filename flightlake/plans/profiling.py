@@ -191,15 +191,41 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, SILVER_TABLE)
 
 
-def run_schema_profile(spark, folder): return schema_profile(_raw(spark, folder))
-def run_numeric_summary(spark, folder): return numeric_summary(_silver(spark, folder))
-def run_categorical_summary(spark, folder): return categorical_summary(_raw(spark, folder))
-def run_null_profile(spark, folder): return null_profile(_raw(spark, folder))
-def run_null_counts(spark, folder): return null_counts(_silver(spark, folder))
-def run_completeness(spark, folder): return completeness(_raw(spark, folder), _silver(spark, folder))
-def run_coordinate_coverage(spark, folder): return coordinate_coverage(_silver(spark, folder))
-def run_approx_distinct_profile(spark, folder): return approx_distinct_profile(_raw(spark, folder))
-def run_approx_numeric_quantiles(spark, folder): return approx_numeric_quantiles(_silver(spark, folder))
-def run_heavy_hitter_makes(spark, folder):
-    return heavy_hitter_makes(tables.read_table(spark, folder, RAW_TABLE, ["make"]))
+def run_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return schema_profile(_raw(spark, folder))
+
+
+def run_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return numeric_summary(_silver(spark, folder))
+
+
+def run_categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return categorical_summary(_raw(spark, folder))
+
+
+def run_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return null_profile(_raw(spark, folder))
+
+
+def run_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return null_counts(_silver(spark, folder))
+
 
+def run_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness(_raw(spark, folder), _silver(spark, folder))
+
+
+def run_coordinate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return coordinate_coverage(_silver(spark, folder))
+
+
+def run_approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_distinct_profile(_raw(spark, folder))
+
+
+def run_approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_numeric_quantiles(_silver(spark, folder))
+
+
+def run_heavy_hitter_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return heavy_hitter_makes(tables.read_table(spark, folder, RAW_TABLE, ["make"]))
