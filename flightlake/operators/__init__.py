@@ -1,0 +1 @@
+"""Generic DataFrame operators: filters, aggregations, keys, joins, checks, profiles."""

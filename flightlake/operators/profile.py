@@ -176,10 +176,13 @@ def heavy_hitters(values: DataFrame, col: str, support: float, counters: int | N
         total = pd.DataFrame({col: [None], "approx_count": [0], "rows": [seen]})
         yield pd.concat([out, total], ignore_index=True)
 
+    # The merged summary holds at most (tasks x counters) rows; checkpointing
+    # it lets the total and the filter below share one pass over the data.
     merged = (values.select(F.col(col).cast("string").alias(col))
               .mapInPandas(summarise, schema)
               .groupBy(col).agg(F.sum("approx_count").alias("approx_count"),
-                                F.sum("rows").alias("rows")))
+                                F.sum("rows").alias("rows"))
+              .checkpoint(eager=True))
     n = merged.where(F.col(col).isNull()).agg(F.sum("rows")).scalar()
     threshold = n.cast("double") * F.lit(support / 2)
     return (merged.where(F.col(col).isNotNull() & (F.col("approx_count") >= threshold))

@@ -1,0 +1 @@
+"""Reading raw extracts and reading or writing tables."""

@@ -1,0 +1 @@
+"""Incremental loading of extract files as they arrive."""
