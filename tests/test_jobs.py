@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -121,3 +122,29 @@ def test_stream_free_correlation_is_symmetric(spark):
     cols = silver.select(F.year("event_date").alias("y"), "number_of_engines", "total_uninjured")
     cells = {(r.col_a, r.col_b): r.corr for r in correlation_matrix(cols, cols.columns).collect()}
     assert all(cells[(a, b)] == cells[(b, a)] for a, b in cells)
+
+
+def test_refresh_publishes_complete_snapshots(spark):
+    folder = data_dir("sf0.001")
+    raw = tables.read_table(spark, folder, "accident_extract")
+    root = tempfile.mkdtemp(prefix="refresh-")
+    sizes = {r.table_name: r.row_count for r in star.refresh_warehouse(spark, raw, root, STAMP).collect()}
+    first = star.published_snapshot(spark, root)
+    assert sizes["fact"] == sizes["silver"] - sizes["rejects"]
+    assert sizes["silver"] == cleaning.raw_to_silver(raw, STAMP).count()
+    assert spark.read.parquet(os.path.join(first, "fact_accident")).count() == sizes["fact"]
+    # a run that fails before publishing leaves the published snapshot in place
+    broken = raw.select("extract_name", *SOURCE_COLUMNS)
+    with pytest.raises(Exception):
+        star.refresh_warehouse(spark, broken, root, STAMP)
+    assert star.published_snapshot(spark, root) == first
+
+
+def test_data_dictionary_reads_back_descriptions(spark):
+    rows = storage.describe_tables(spark, data_dir("sf0.001")).collect()
+    by_key = {(r.table_name, r.column_name): r for r in rows}
+    assert by_key[("fact_accident", "accident_key")].data_type == "bigint"
+    assert by_key[("accident_events", "latitude")].data_type == "decimal(10,6)"
+    assert all(r.description for r in rows)
+    assert len(rows) == sum(len(spark.read.parquet(tables.table_path(data_dir("sf0.001"), t)).columns)
+                            for t in ("accident_events", *star.STAR_TABLES))
