@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.functions.numbers import coerce_double
-from flightlake.functions.text import PROFILE_MISSING_TOKENS, is_missing
+from flightlake.functions.numbers import NUMBER_PATTERN
+from flightlake.functions.text import PROFILE_MISSING_TOKENS, is_missing, strip_text
 from flightlake.operators import profile
 from flightlake.plans.analyses import _sql_number, _sql_present
 from flightlake.plans.schema import COUNT_COLUMNS, RAW_TABLE, SILVER_TABLE, SOURCE_COLUMNS
@@ -38,7 +38,8 @@ def schema_profile(raw: DataFrame) -> DataFrame:
     stats = profile.per_column(raw, cols, {
         "rows": lambda c: F.count(F.lit(1)),
         "non_missing": lambda c: F.count_if(~_raw_missing(c)),
-        "numeric": lambda c: F.count_if(coerce_double(F.col(c)).isNotNull()),
+        # text matching the plain-number pattern always parses, so the match decides
+        "numeric": lambda c: F.count_if(F.coalesce(strip_text(c).rlike(NUMBER_PATTERN), F.lit(False))),
     })
     return stats.select("column_name", F.col("rows").cast("bigint").alias("rows"),
                         F.lit(len(cols)).cast("int").alias("columns"),
