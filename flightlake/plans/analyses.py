@@ -283,26 +283,32 @@ FROM accident_events WHERE event_date IS NOT NULL GROUP BY 1
 """
 
 
+def trend_over(per_year: DataFrame, count_name: str = "events") -> DataFrame:
+    """Least-squares line through (year, count) pairs, with fitted values and direction."""
+    return linear_trend(per_year, "year", count_name).select(
+        "year", count_name, "fitted", "slope", "intercept", "direction")
+
+
 def yearly_trend(silver: DataFrame, since: int | None = None) -> DataFrame:
     """Least-squares line through events per observed year (gaps not zero-filled)."""
     per_year = events_per_year(silver)
     if since is not None:
         per_year = per_year.where(F.col("year") >= F.lit(since))
-    return linear_trend(per_year, "year", "events").select(
-        "year", "events", "fitted", "slope", "intercept", "direction")
+    return trend_over(per_year)
 
 
 def modern_trend(silver: DataFrame, since: int = 1982) -> DataFrame:
     return yearly_trend(silver, since)
 
 
-def _trend_sql(where: str) -> str:
+def _trend_sql(where: str, dates: str = "(SELECT event_date AS d FROM accident_events)",
+               count_name: str = "events") -> str:
     return f"""
-WITH y AS (SELECT CAST(year(event_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS events
-           FROM accident_events WHERE event_date IS NOT NULL GROUP BY 1),
+WITH y AS (SELECT CAST(year(d) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS {count_name}
+           FROM {dates} WHERE d IS NOT NULL GROUP BY 1),
 k AS (SELECT * FROM y WHERE {where}),
-fit AS (SELECT regr_slope(events, year) AS slope, regr_intercept(events, year) AS intercept FROM k)
-SELECT year, events,
+fit AS (SELECT regr_slope({count_name}, year) AS slope, regr_intercept({count_name}, year) AS intercept FROM k)
+SELECT year, {count_name},
        CASE WHEN isnan(slope) THEN NULL ELSE slope * year + intercept END AS fitted,
        CASE WHEN isnan(slope) THEN NULL ELSE slope END AS slope,
        CASE WHEN isnan(slope) THEN NULL ELSE intercept END AS intercept,
@@ -402,7 +408,7 @@ FROM accident_events
 """
 
 
-def countries_by_decade(silver: DataFrame, k: int = 5) -> DataFrame:
+def countries_by_decade(silver: DataFrame, k: int = 5, count_name: str = "events") -> DataFrame:
     """Events per decade for the ``k`` most frequent countries, zero-filled.
 
     The top countries are chosen over all events. Each decade with at least
@@ -415,12 +421,12 @@ def countries_by_decade(silver: DataFrame, k: int = 5) -> DataFrame:
     dated = (silver.where(F.col("event_date").isNotNull())
              .join(F.broadcast(top), "country", "left_semi")
              .withColumn("decade", decade("event_date")))
-    per_decade = (dated.groupBy("decade", "country").agg(F.count(F.lit(1)).alias("events"))
+    per_decade = (dated.groupBy("decade", "country").agg(F.count(F.lit(1)).alias("_n"))
                   .groupBy("decade")
-                  .agg(F.map_from_entries(F.collect_list(F.struct("country", "events"))).alias("_m")))
+                  .agg(F.map_from_entries(F.collect_list(F.struct("country", "_n"))).alias("_m")))
     return (per_decade.select("decade", F.explode(names).alias("country"), "_m")
             .select("decade", "country",
-                    F.coalesce(F.col("_m")[F.col("country")], F.lit(0)).cast("bigint").alias("events")))
+                    F.coalesce(F.col("_m")[F.col("country")], F.lit(0)).cast("bigint").alias(count_name)))
 
 
 COUNTRIES_BY_DECADE_SQL = """

@@ -27,18 +27,24 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((v is None, "" if v is None else str(v)) for v in row)
+    return tuple((v is None, "" if v is None else (f"{v:.6e}" if isinstance(v, float) else str(v)))
+                 for v in row)
+
+
+def _same(a, b) -> bool:
+    """Equal values; doubles may differ in the last bits of a sum's order."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_matches(df: DataFrame, folder: str, sql: str, ordered: bool = False) -> None:
@@ -50,4 +56,4 @@ def assert_matches(df: DataFrame, folder: str, sql: str, ordered: bool = False)
         got, exp = sorted(got, key=_key), sorted(exp, key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert len(g) == len(e) and all(_same(x, y) for x, y in zip(g, e)), (g, e)
