@@ -49,6 +49,18 @@ def having_min_count(df: DataFrame, count_col: str, n: int) -> DataFrame:
     return df.where(F.col(count_col) > F.lit(n))
 
 
+def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the mapped columns, renamed, in mapping order; a missing column is an error.
+
+    Source names may contain dots (``Event.Id``); they are quoted, not read
+    as struct fields.
+    """
+    missing = [c for c in mapping if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
 # ---------------------------------------------------------------- de-duplication
 
 

@@ -20,10 +20,23 @@ from flightlake.functions.text import (
 )
 from flightlake.operators.relational import filter_any_null, keep_first
 from flightlake.plans.schema import (
-    CLEAN_SCHEMA, COORDINATE_BOUNDS, COUNT_COLUMNS, DATE_COLUMNS,
+    CLEAN_SCHEMA, COORDINATE_BOUNDS, FILE_COLUMN, SOURCE_HEADERS, COUNT_COLUMNS, DATE_COLUMNS,
     ORDER_COLUMN, RAW_TABLE, RAW_TEXT_COLUMNS, SILVER_SCHEMA, SILVER_TABLE, SOURCE_COLUMNS, TEXT_WIDTHS,
 )
 from flightlake.sources import tables
+from flightlake.sources.extract import csv_scan
+
+
+def read_delivery(spark: SparkSession, path: str, encoding: str = "cp1252") -> DataFrame:
+    """Read delivered CSV extract files (original headers) as the raw extract.
+
+    Every file must carry the 31 source headers; columns are renamed to the
+    snake-case names, missing-value tokens are nulled, and each record gets
+    its position in the delivery (``record_no``) and its file name
+    (``extract_name``).
+    """
+    return csv_scan(spark, path, SOURCE_HEADERS, encoding=encoding, order_col=ORDER_COLUMN,
+                    file_col=FILE_COLUMN)
 
 
 def clean_column(name: str, raw: Column) -> Column:

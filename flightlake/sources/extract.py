@@ -9,7 +9,7 @@ one projection. Each row carries its position in the delivery stream so that
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,36 +34,49 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
-def csv_scan(spark: SparkSession, path: str, columns: Sequence[str], encoding: str = "cp1252",
-             order_col: str = "record_no") -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, columns: Sequence[str] | Mapping[str, str],
+             encoding: str = "cp1252", order_col: str = "record_no",
+             file_col: str | None = None) -> DataFrame:
     """Read headed CSV files as text, null the missing tokens, add a position.
 
-    Columns are taken by position (the header line is skipped). ``cp1252``
-    is read as ISO-8859-1 and its 0x80-0x9F range translated, since the CSV
-    reader does not accept that charset name. Doubled quotes inside quoted
-    fields are unescaped and quoted fields may hold newlines, so each file is
-    read whole by one task; a delivery of many files reads in parallel.
+    ``columns`` is either the column names in file order, or a mapping from
+    the expected header names to column names. With a mapping, each file's
+    header must carry those names (a file with other headers fails the read)
+    and the columns are renamed. ``cp1252`` is read as ISO-8859-1 and its
+    0x80-0x9F range translated, since the CSV reader does not accept that
+    charset name. Doubled quotes inside quoted fields are unescaped and
+    quoted fields may hold newlines, so each file is read whole by one task;
+    a delivery of many files reads in parallel.
 
     ``order_col`` orders records by file path, then by line: the file's rank
     among the sorted input paths times 2^33, plus the record's index within
     its task. The rank table has one row per input file (a bounded,
-    broadcast side).
+    broadcast side). ``file_col``, when given, receives the file name.
     """
+    headers = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
     cp1252 = encoding.lower() in ("cp1252", "windows-1252")
-    raw = (spark.read.schema(text_schema(columns))
-           .option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.schema(text_schema(list(headers)))
+           .option("header", True).option("enforceSchema", not isinstance(columns, Mapping))
+           .option("escape", '"').option("multiLine", True)
            .option("encoding", "ISO-8859-1" if cp1252 else encoding)
            .option("mode", "PERMISSIVE")
            .csv(path))
     files = sorted(re.sub(SCHEME_PATTERN, "", f) for f in raw.inputFiles())
     ranks = spark.createDataFrame(list(enumerate(files)), "_rank long, _file string")
     located = raw.select("*", F.regexp_replace("_metadata.file_path", SCHEME_PATTERN, "").alias("_file"),
+                         F.col("_metadata.file_name").alias("_file_name"),
                          F.monotonically_increasing_id().alias("_row"))
     positioned = located.join(F.broadcast(ranks), "_file")
     position = F.col("_rank") * F.lit(1 << 33) + F.col("_row") % F.lit(1 << 33)
-    text = {c: F.translate(F.col(c), LATIN1_HIGH, CP1252_HIGH) if cp1252 else F.col(c) for c in columns}
-    return positioned.select(position.alias(order_col),
-                             *[null_missing(text[c], READ_MISSING_TOKENS).alias(c) for c in columns])
+    out = [position.alias(order_col)]
+    if file_col:
+        out.append(F.col("_file_name").alias(file_col))
+    for src, dst in headers.items():
+        text = F.col(f"`{src}`")
+        if cp1252:
+            text = F.translate(text, LATIN1_HIGH, CP1252_HIGH)
+        out.append(null_missing(text, READ_MISSING_TOKENS).alias(dst))
+    return positioned.select(*out)
 
 
 def parquet_extract(spark: SparkSession, path: str, columns: Sequence[str],

@@ -88,6 +88,37 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def create_layer(spark: SparkSession, database: str, layer_tables: Mapping[str, tuple[StructType, str]],
+                 defaults: Mapping[str, str] | None = None) -> None:
+    """Create the namespace if absent and point each of its tables at its data.
+
+    ``layer_tables`` maps a table name to its schema and folder. A table
+    that does not exist yet is created over its folder, with column
+    ``defaults`` (SQL literals) for inserts that omit those columns; an
+    existing table is re-pointed at the (new) folder and its cached file
+    listing refreshed, so readers of the name switch to the new data.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database}")
+    defaults = defaults or {}
+    for name, (schema, path) in layer_tables.items():
+        qualified = f"{database}.{name}"
+        if spark.catalog.tableExists(qualified):
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quote(path)}")
+            spark.sql(f"REFRESH TABLE {qualified}")
+            continue
+        cols = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}"
+            + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
+            for f in schema.fields)
+        spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION {_quote(path)}")
+
+
+def insert_overwrite(df: DataFrame, name: str) -> None:
+    """Replace the rows of catalog table ``name`` with ``df`` (columns by name)."""
+    target = df.sparkSession.table(name)
+    df.select(*target.columns).write.insertInto(name, overwrite=True)
+
+
 def create_described_table(spark: SparkSession, name: str, path: str, schema: StructType,
                            table_comment: str, column_comments: Mapping[str, str]) -> None:
     """Create (or replace) a catalog table over ``path`` with stored descriptions.

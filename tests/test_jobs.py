@@ -133,6 +133,8 @@ def test_refresh_publishes_complete_snapshots(spark):
     assert sizes["fact"] == sizes["silver"] - sizes["rejects"]
     assert sizes["silver"] == cleaning.raw_to_silver(raw, STAMP).count()
     assert spark.read.parquet(os.path.join(first, "fact_accident")).count() == sizes["fact"]
+    assert spark.table("gold.fact_accident").count() == sizes["fact"]
+    assert spark.table("silver.accident_events").count() == sizes["silver"]
     # a run that fails before publishing leaves the published snapshot in place
     broken = raw.select("extract_name", *SOURCE_COLUMNS)
     with pytest.raises(Exception):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from flightlake.sources.extract import csv_scan
 
 COLUMNS = ["event_id", "make", "location"]
@@ -33,3 +35,46 @@ def test_cp1252_quotes_newlines_and_file_order(spark):
     assert rows[1].make == "€uro" and rows[1].location == "two\nlines"
     assert rows[2].make is None and rows[2].location is None
     assert len({r.record_no for r in rows}) == 4
+
+
+def test_delivery_headers_are_checked_and_renamed(spark):
+    from flightlake.plans.cleaning import raw_to_silver, read_delivery
+    from flightlake.plans.schema import SOURCE_HEADERS
+
+    folder = tempfile.mkdtemp(prefix="delivery-")
+    header = ",".join(SOURCE_HEADERS).encode()
+    values = {"Event.Id": b" EV1 ", "Make": b"Caf\xe9", "Event.Date": b"03-02-2001", "Total.Fatal.Injuries": b"2.0"}
+    # made-up record in the delivered layout
+    row = b",".join(values.get(h, b"") for h in SOURCE_HEADERS)
+    _write(folder, "extract_200102.csv", [header, row])
+    raw = read_delivery(spark, folder)
+    assert raw.columns[:2] == ["record_no", "extract_name"]
+    r = raw_to_silver(raw).first()
+    assert (r.event_id, r.make, str(r.event_date), r.total_fatal_injuries) == ("EV1", "Café", "2001-02-03", 2)
+    assert raw.first().extract_name == "extract_200102.csv"
+
+    bad = tempfile.mkdtemp(prefix="delivery-bad-")
+    _write(bad, "extract_200103.csv", [header.replace(b"Event.Id", b"EventId"), row])
+    with pytest.raises(Exception):
+        read_delivery(spark, bad).collect()
+
+
+def test_select_rename_requires_every_column(spark):
+    from flightlake.operators.relational import select_rename
+
+    df = spark.createDataFrame([(1, 2)], "`Event.Id` int, `Make` int")
+    assert select_rename(df, {"Make": "make", "Event.Id": "event_id"}).columns == ["make", "event_id"]
+    with pytest.raises(ValueError):
+        select_rename(df, {"Model": "model"})
+
+
+def test_layer_tables_take_defaults_and_overwrites(spark):
+    from flightlake.sources.tables import create_layer, insert_overwrite
+
+    path = os.path.join(tempfile.mkdtemp(prefix="layer-"), "t")
+    schema = spark.createDataFrame([], "id long, deaths int").schema
+    create_layer(spark, "scratch_layer", {"t": (schema, path)}, defaults={"deaths": "0"})
+    spark.sql("INSERT INTO scratch_layer.t (id) VALUES (1)")
+    assert [tuple(r) for r in spark.table("scratch_layer.t").collect()] == [(1, 0)]
+    insert_overwrite(spark.createDataFrame([(3, 2), (4, 5)], "id long, deaths int"), "scratch_layer.t")
+    assert sorted(tuple(r) for r in spark.table("scratch_layer.t").collect()) == [(3, 2), (4, 5)]
