@@ -100,9 +100,11 @@ def load_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
 
 
 def start_extract_stream(spark: SparkSession, landing: str, paths: StreamPaths,
-                         max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                         max_files_per_trigger: int = 16, available_now: bool = True) -> StreamingQuery:
     """Start the incremental load of the files arriving in ``landing``.
 
+    Each micro-batch reads at most ``max_files_per_trigger`` files, which
+    bounds its size whatever the backlog.
     ``available_now`` processes what has arrived and stops (a scheduled
     run); otherwise the query keeps polling. Restarting with the same
     ``paths`` resumes from the checkpoint.
