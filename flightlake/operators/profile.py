@@ -85,28 +85,91 @@ def categorical_summary(df: DataFrame, cols: Sequence[str], is_missing: Callable
                     F.coalesce("top_count", F.lit(0)).cast("bigint").alias("top_count")))
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                    partitions: int | None = None) -> DataFrame:
+    """Linearly interpolated exact quantiles per column, computed without one big group.
+
+    Returns (column_name, n, q0, q1, ...) for the given probabilities; n 0
+    and null quantiles for a column without values. The 0-based position of
+    quantile p is p * (n - 1); the result interpolates between the values at
+    the two neighbouring positions.
+
+    Distinct values are counted per column (combined map-side), then
+    range-partitioned by (column, value). Inside each range a running sum
+    gives every value its span of positions; per-range totals (one row per
+    range and column) give each range its offset. A value's global span is
+    offset + running sum, and each wanted position is found by an equi-join
+    on the column name with a range condition against a broadcast of six
+    positions per column. No task ever holds more than one range.
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    long = (df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])))
+        .where(F.col("value").isNotNull()))
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (counts.repartitionByRange(parts, "column_name", "value")
+              .withColumn("_pid", F.spark_partition_id()))
+    running = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("_cum", F.sum("_n").over(running))
+    totals = ranged.groupBy("column_name", "_pid").agg(F.sum("_n").alias("_t"))
+    before = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("column_name", "_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    spans = (ranged.join(F.broadcast(offsets), ["column_name", "_pid"])
+             .select("column_name", "value", (F.col("_off") + F.col("_cum")).alias("_hi"), "_n"))
+    sizes = totals.groupBy("column_name").agg(F.sum("_t").alias("n"))
+    wanted = sizes.select("column_name", "n", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)])))
+    pos = F.col("_p") * (F.col("n") - 1)
+    wanted = wanted.select("column_name", "n", "_q", pos.alias("_pos"),
+                           F.floor(pos).cast("long").alias("_lo_rank"),
+                           F.ceil(pos).cast("long").alias("_hi_rank"))
+    ranks = wanted.select("column_name", "_q", "_pos", F.inline(F.array(
+        F.struct(F.lit("lo").alias("_side"), F.col("_lo_rank").alias("_rank")),
+        F.struct(F.lit("hi").alias("_side"), F.col("_hi_rank").alias("_rank")))))
+    cond = ((spans["column_name"] == ranks["column_name"])
+            & (F.col("_rank") >= F.col("_hi") - F.col("_n")) & (F.col("_rank") < F.col("_hi")))
+    found = (spans.join(F.broadcast(ranks), cond)
+             .select(spans["column_name"], "_q", "_pos", "_side", "value"))
+    per_q = (found.groupBy("column_name", "_q", "_pos")
+             .agg(F.max(F.when(F.col("_side") == "lo", F.col("value"))).alias("_v_lo"),
+                  F.max(F.when(F.col("_side") == "hi", F.col("value"))).alias("_v_hi"))
+             .withColumn("_qv", F.col("_v_lo") + (F.col("_pos") - F.floor("_pos"))
+                         * (F.col("_v_hi") - F.col("_v_lo"))))
+    pivot = per_q.groupBy("column_name").agg(*[
+        F.max(F.when(F.col("_q") == i, F.col("_qv"))).alias(f"q{i}") for i in range(len(probs))])
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return (names.join(sizes, "column_name", "left").join(pivot, "column_name", "left")
+            .select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+                    *[F.col(f"q{i}") for i in range(len(probs))]))
+
+
 def numeric_summary(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
     """n, mean, sample std, min, q1, median, q3, max per column, as doubles.
 
-    Exact quartiles are linearly interpolated (q1 of 1,2,3,4 is 1.75).
+    Moments and extremes come from one aggregation. Exact quartiles are
+    linearly interpolated (q1 of 1,2,3,4 is 1.75) and computed by
+    ``exact_quantiles``, which never gathers a column's values in one
+    place; ``exact=False`` uses bounded approximate summaries instead.
     """
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-
-    def quartiles(c: str) -> Column:
-        x = F.col(c).cast("double")
-        return F.percentile(x, qs) if exact else F.percentile_approx(x, qs, 10000)
-
-    stats = per_column(df, cols, {
+    moments = per_column(df, cols, {
         "n": lambda c: F.count(c),
         "mean": lambda c: F.avg(F.col(c).cast("double")),
         "std": lambda c: F.stddev_samp(F.col(c).cast("double")),
         "min": lambda c: F.min(F.col(c).cast("double")),
-        "q": quartiles,
         "max": lambda c: F.max(F.col(c).cast("double")),
     })
-    return stats.select("column_name", F.col("n").cast("bigint").alias("n"), "mean", "std", "min",
-                        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                        F.col("q")[2].alias("q3"), "max")
+    if exact:
+        quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).select(
+            "column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    else:
+        quart = approx_quantiles(df, cols).select("column_name", "q1", "median", "q3")
+    return (moments.join(quart, "column_name", "left")
+            .select("column_name", F.col("n").cast("bigint").alias("n"), "mean", "std", "min",
+                    "q1", "median", "q3", "max"))
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -103,3 +103,30 @@ def test_heavy_hitters_against_exact_counts(spark):
     for v, est in got.items():
         true = exact.get(v, 1)
         assert true >= 0.005 * n and true - 0.005 * n <= est <= true
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import random
+
+    import numpy as np
+
+    from flightlake.operators.profile import exact_quantiles
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        heavy = rng.choice([0, 0, 0, 1, 2, 3, 50])  # many ties, spread over several ranges
+        wide = rng.uniform(-90, 90)
+        rows.append((heavy, wide if i % 5 else None, None, 42.0 if i == 0 else None))
+    df = spark.createDataFrame(rows, "heavy int, wide double, empty double, single double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r.column_name: r for r in exact_quantiles(df, df.columns, probs, partitions=5).collect()}
+    for col in df.columns:
+        values = [r[df.columns.index(col)] for r in rows if r[df.columns.index(col)] is not None]
+        assert got[col].n == len(values)
+        for i, p in enumerate(probs):
+            q = got[col][f"q{i}"]
+            if not values:
+                assert q is None
+            else:
+                assert abs(q - float(np.percentile(values, p * 100))) < 1e-9, (col, p)
