@@ -9,12 +9,27 @@ from pyspark.sql import functions as F
 
 # Accepted event and publication date layouts, tried in this order per value.
 DATE_FORMATS = ("yyyy-M-d", "d-M-yyyy", "d/M/yyyy")
+# The shape of text each layout can accept, tested before the parser runs.
+DATE_SHAPES = {
+    "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
+    "d-M-yyyy": r"^\d{1,2}-\d{1,2}-\d{4}$",
+    "d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+}
 
 
 def parse_date(col: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """Text to date, trying each layout per value; unparseable becomes null."""
+    """Text to date, trying each layout per value; unparseable becomes null.
+
+    A layout is only tried on text of its shape: a failed parse is costly
+    (the parser signals it with an exception), and most values fit exactly
+    one layout.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    tries = []
+    for f in formats:
+        parsed = F.try_to_date(c, f)
+        tries.append(F.when(c.rlike(DATE_SHAPES[f]), parsed) if f in DATE_SHAPES else parsed)
+    return F.coalesce(*tries)
 
 
 def year_of(col: Column | str) -> Column:
