@@ -15,7 +15,7 @@ from flightlake.functions.numbers import NUMBER_PATTERN
 from flightlake.functions.text import PROFILE_MISSING_TOKENS, is_missing, strip_text
 from flightlake.operators import profile
 from flightlake.plans.analyses import _sql_number, _sql_present
-from flightlake.plans.schema import COUNT_COLUMNS, RAW_TABLE, SILVER_TABLE, SOURCE_COLUMNS
+from flightlake.plans.schema import COUNT_COLUMNS, ORDER_COLUMN, RAW_TABLE, SILVER_TABLE, SOURCE_COLUMNS
 from flightlake.sources import tables
 
 NUMERIC_COLUMNS = (*COUNT_COLUMNS, "latitude", "longitude")
@@ -188,12 +188,21 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, RAW_TABLE, list(SOURCE_COLUMNS))
 
 
+def _raw_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw source columns, hash-spread on the record position when the scan has few splits.
+
+    For the profiles that run pattern tests on every cell.
+    """
+    df = tables.read_table(spark, folder, RAW_TABLE, [ORDER_COLUMN, *SOURCE_COLUMNS])
+    return tables.spread(df, ORDER_COLUMN).drop(ORDER_COLUMN)
+
+
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, SILVER_TABLE)
 
 
 def run_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return schema_profile(_raw(spark, folder))
+    return schema_profile(_raw_spread(spark, folder))
 
 
 def run_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +210,7 @@ def run_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return categorical_summary(_raw(spark, folder))
+    return categorical_summary(_raw_spread(spark, folder))
 
 
 def run_null_profile(spark: SparkSession, folder: str) -> DataFrame:
