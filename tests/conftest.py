@@ -33,7 +33,6 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
