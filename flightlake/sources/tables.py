@@ -74,8 +74,10 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     files, few row groups). ``key`` should be nearly unique (a record
     position), so no partition is hot and a retried task gets the same rows.
     Inputs with at least one split per slot, the normal case for large
-    tables, pass through without a shuffle.
+    tables, and streams pass through without a shuffle.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots, key)

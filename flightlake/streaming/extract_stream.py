@@ -1,41 +1,45 @@
 """Incremental cleaning: extract files are loaded into silver as they arrive.
 
 A Structured Streaming file source watches a landing folder of delivered
-extract files (fixed all-text schema). Each micro-batch is cleaned with the
-batch job's rules and reduced to the first record per event id within the
-batch; ids that earlier batches already loaded are dropped; the rest are
-appended to three tables:
-
-- ``silver``: the clean event table (one row per event id, first record),
-- ``feed``: newly loaded fatal events, emitted once each,
-- ``state``: the loaded ids with the batch that loaded them and their event
-  year; this is the stream's memory of ids already seen.
-
-Exactly once: the file source's checkpoint records which files each batch
-read, and a batch replayed after a failure recomputes the same rows (it only
-excludes ids loaded by *earlier* batches), while each sink skips ids it
-already holds. Files must arrive in delivery order, so an id's first record
-is never in a later batch than its other versions.
+extract files (fixed all-text schema). Records are cleaned with the batch
+job's rules (JVM-side), then grouped by cleaned event id into a keyed state
+store that remembers which ids are loaded (one boolean per id). For an id
+not loaded yet, the record with the smallest position in the micro-batch is
+emitted and the id is marked; records of loaded ids are dropped. Only the id,
+the position and the cleaned record as one JSON text cross into Python.
+
+Each micro-batch's new events are written as ``silver/batch_id=<n>`` and
+their fatal events as ``fatal_feed/batch_id=<n>``, each an overwrite of that
+batch's folder. With the checkpointed source offsets and state, a batch
+replayed after a failure writes the same rows to the same folders: every
+event is loaded once. Work per micro-batch is proportional to the batch,
+whatever has been loaded before. Files must arrive in delivery order, so an
+id's first record is never in a later batch than its other versions.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flightlake.plans.cleaning import clean_fields, first_records, to_silver
+from flightlake.plans.cleaning import clean_fields, to_silver
 from flightlake.plans.reports import fatal_rows
-from flightlake.plans.schema import FILE_COLUMN, ORDER_COLUMN, SOURCE_COLUMNS
+from flightlake.plans.schema import CLEAN_SCHEMA, FILE_COLUMN, ORDER_COLUMN, SILVER_SCHEMA, SOURCE_COLUMNS
 from flightlake.sources import tables
 from flightlake.sources.extract import text_schema
 
-STATE_SCHEMA = "event_id string, batch_id bigint, event_year int"
+FIRSTS_SCHEMA = "event_id string, record_no long, payload string"
+STATE_SCHEMA = "loaded boolean"
+PAYLOAD_SCHEMA = StructType([f for f in CLEAN_SCHEMA.fields if f.name != "event_id"])
 
 
 def extract_file_schema() -> StructType:
@@ -58,45 +62,39 @@ class StreamPaths:
     def feed(self) -> str:
         return os.path.join(self.root, "fatal_feed")
 
-    @property
-    def state(self) -> str:
-        return os.path.join(self.root, "loaded_ids")
-
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoint")
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if tables.exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+def first_unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit an id's earliest record of this micro-batch, unless the id is already loaded."""
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    state.update((True,))
+    yield rows.loc[[rows[ORDER_COLUMN].idxmin()]]
 
 
-def load_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
-    """Load one micro-batch of extract records (idempotent on replay)."""
-    spark = batch.sparkSession
-    stamp = _dt.datetime.now().replace(microsecond=0)
-    firsts = first_records(clean_fields(batch))
-    state = _stored(spark, paths.state, STATE_SCHEMA)
-    batch_ids = firsts.select("event_id")
-    earlier = (state.where(F.col("batch_id") < F.lit(batch_id)).select("event_id")
-               .join(batch_ids, "event_id", "left_semi"))
-    new = firsts.join(earlier, "event_id", "left_anti")
-    staged = os.path.join(paths.root, "_staged", f"batch={batch_id}")
-    tables.overwrite(to_silver(new, stamp), staged)
-    new_rows = spark.read.parquet(staged)
-
-    silver_ids = _stored(spark, paths.silver, "event_id string").select("event_id")
-    tables.append(new_rows.join(silver_ids, "event_id", "left_anti"), paths.silver)
+def first_records_stream(source: DataFrame) -> DataFrame:
+    """Streaming first records per cleaned event id, as (event_id, record_no, payload)."""
+    clean = clean_fields(source)
+    keyed = clean.select("event_id", ORDER_COLUMN,
+                         F.to_json(F.struct(*PAYLOAD_SCHEMA.fieldNames())).alias("payload"))
+    return keyed.groupBy("event_id").applyInPandasWithState(
+        first_unseen, FIRSTS_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
 
-    feed_ids = _stored(spark, paths.feed, "event_id string").select("event_id")
-    tables.append(fatal_rows(new_rows).join(feed_ids, "event_id", "left_anti"), paths.feed)
 
-    recorded = state.where(F.col("batch_id") == F.lit(batch_id)).select("event_id")
-    marks = new_rows.select("event_id", F.lit(batch_id).cast("bigint").alias("batch_id"),
-                            F.year("event_date").alias("event_year"))
-    tables.append(marks.join(recorded, "event_id", "left_anti"), paths.state)
+def load_batch(firsts: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    """Write one micro-batch of new first records to silver and the fatal feed."""
+    spark = firsts.sparkSession
+    stamp = _dt.datetime.now().replace(microsecond=0)
+    records = (firsts.select("event_id", F.from_json("payload", PAYLOAD_SCHEMA).alias("r"))
+               .select("event_id", "r.*"))
+    batch_silver = os.path.join(paths.silver, f"batch_id={batch_id}")
+    tables.overwrite(to_silver(records, stamp), batch_silver)
+    tables.overwrite(fatal_rows(spark.read.parquet(batch_silver)),
+                     os.path.join(paths.feed, f"batch_id={batch_id}"))
 
 
 def start_extract_stream(spark: SparkSession, landing: str, paths: StreamPaths,
@@ -104,31 +102,33 @@ def start_extract_stream(spark: SparkSession, landing: str, paths: StreamPaths,
     """Start the incremental load of the files arriving in ``landing``.
 
     Each micro-batch reads at most ``max_files_per_trigger`` files, which
-    bounds its size whatever the backlog.
-    ``available_now`` processes what has arrived and stops (a scheduled
-    run); otherwise the query keeps polling. Restarting with the same
-    ``paths`` resumes from the checkpoint.
+    bounds its size whatever the backlog. ``available_now`` processes what
+    has arrived and stops (a scheduled run); otherwise the query keeps
+    polling. Restarting with the same ``paths`` resumes from the checkpoint.
     """
     source = (spark.readStream.schema(extract_file_schema())
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
-    writer = (source.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, paths))
+    writer = (first_records_stream(source).writeStream
+              .foreachBatch(lambda df, bid: load_batch(df, bid, paths))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def yearly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Events per year over all ids the stream has loaded (undated left out)."""
-    state = _stored(spark, paths.state, STATE_SCHEMA)
-    return (state.where(F.col("event_year").isNotNull())
-            .groupBy(F.col("event_year").alias("year"))
-            .agg(F.count(F.lit(1)).alias("events")))
-
-
 def loaded_silver(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.silver)
+    """The silver rows loaded so far (all batches)."""
+    return tables.conform(spark.read.parquet(paths.silver), SILVER_SCHEMA)
 
 
 def fatal_feed(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.feed)
+    """The fatal events emitted so far, once each."""
+    return spark.read.parquet(paths.feed).drop("batch_id")
+
+
+def yearly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Events per year over all ids loaded so far (undated left out)."""
+    silver = loaded_silver(spark, paths)
+    return (silver.where(F.col("event_date").isNotNull())
+            .groupBy(F.year("event_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("events")))

@@ -1,36 +1,56 @@
-"""Exactly-once loading of extract micro-batches."""
+"""Exactly-once incremental loading of delivered extract files."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from flightlake.plans.schema import SOURCE_COLUMNS
-from flightlake.streaming.extract_stream import StreamPaths, load_batch, yearly_counts
+from flightlake.streaming.extract_stream import (
+    StreamPaths, fatal_feed, load_batch, loaded_silver, start_extract_stream, yearly_counts,
+)
 
 
-def _batch(spark, rows):
-    """Made-up extract records: (record_no, event_id, event_date, fatal count)."""
+def _deliver(spark, landing, name, rows):
+    """Write one delivered file of made-up records: (record_no, event_id, event_date, fatal count)."""
     cols = ", ".join(f"{c} string" for c in SOURCE_COLUMNS)
     full = []
     for r, e, d, fatal in rows:
         values = {"event_id": e, "event_date": d, "total_fatal_injuries": fatal}
         full.append((r, "extract_200001.csv", *[values.get(c) for c in SOURCE_COLUMNS]))
-    return spark.createDataFrame(full, f"record_no long, extract_name string, {cols}")
-
-
-def test_replayed_and_later_batches_load_each_event_once(spark):
-    paths = StreamPaths(os.path.join(tempfile.mkdtemp(prefix="stream-"), "out"))
-    first = _batch(spark, [(1, "A", "2001-01-05", "0"), (2, "B", "2002-03-04", "2"), (3, "A", "2001-01-05", "9")])
-    load_batch(first, 0, paths)
-    load_batch(first, 0, paths)  # the same batch replayed after a failure
-    later = _batch(spark, [(4, "B", "2002-03-04", "0"), (5, "C", "2003-07-08", "1")])
-    load_batch(later, 1, paths)
-
-    silver = {r.event_id: (r.source_row, r.total_fatal_injuries)
-              for r in spark.read.parquet(paths.silver).collect()}
+    df = spark.createDataFrame(full, f"record_no long, extract_name string, {cols}").coalesce(1)
+    staging = os.path.join(tempfile.mkdtemp(prefix="staging-"), name)
+    df.write.parquet(staging)
+    part = next(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    os.makedirs(landing, exist_ok=True)
+    os.replace(os.path.join(staging, part), os.path.join(landing, f"{name}.parquet"))
+
+
+def test_later_versions_and_restarts_load_each_event_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, paths = os.path.join(root, "landing"), StreamPaths(os.path.join(root, "out"))
+    _deliver(spark, landing, "extract_1", [(1, "A", "2001-01-05", "0"), (2, "B", "2002-03-04", "2"),
+                                           (3, " A ", "2001-01-05", "9")])
+    start_extract_stream(spark, landing, paths).awaitTermination()
+    _deliver(spark, landing, "extract_2", [(4, "B", "2002-03-04", "0"), (5, "C", "2003-07-08", "1")])
+    start_extract_stream(spark, landing, paths).awaitTermination()
+
+    silver = {r.event_id: (r.source_row, r.total_fatal_injuries) for r in loaded_silver(spark, paths).collect()}
     assert silver == {"A": (1, 0), "B": (2, 2), "C": (5, 1)}
-    assert spark.read.parquet(paths.silver).count() == 3
-    feed = sorted(r.event_id for r in spark.read.parquet(paths.feed).collect())
-    assert feed == ["B", "C"]
+    assert loaded_silver(spark, paths).count() == 3
+    assert sorted(r.event_id for r in fatal_feed(spark, paths).collect()) == ["B", "C"]
     assert {r.year: r.events for r in yearly_counts(spark, paths).collect()} == {2001: 1, 2002: 1, 2003: 1}
+
+
+def test_replayed_batch_overwrites_its_own_output(spark):
+    paths = StreamPaths(os.path.join(tempfile.mkdtemp(prefix="replay-"), "out"))
+    payload = F.to_json(F.struct(F.lit(7).cast("long").alias("record_no"),
+                                 F.lit(3).alias("total_fatal_injuries")))
+    firsts = spark.range(1).select(F.lit("Z").alias("event_id"), F.lit(7).cast("long").alias("record_no"),
+                                   payload.alias("payload"))
+    load_batch(firsts, 4, paths)
+    load_batch(firsts, 4, paths)  # the same batch written again after a failure
+    assert [r.event_id for r in loaded_silver(spark, paths).collect()] == ["Z"]
+    assert [r.deaths for r in fatal_feed(spark, paths).collect()] == [3]
