@@ -36,3 +36,26 @@ def test_year_filter_reaches_the_scan(spark):
 def test_raw_analysis_reads_one_column(spark):
     plan = _plan(analyses.run_raw_top_makes(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<make:string>" in plan
+
+
+FACT_SIZED = [
+    (reports, "event_map"), (reports, "modern_events"), (reports, "critical_phases"),
+    (reports, "top_makers"), (reports, "weekday_profile"), (reports, "category_risk"),
+    (reports, "top_purpose_events"), (cleaning, "raw_load_audit"), (cleaning, "clean_fields"),
+]
+
+
+@pytest.mark.parametrize("module,name", FACT_SIZED, ids=[n for _, n in FACT_SIZED])
+def test_no_window_over_fact_sized_input(spark, module, name):
+    plan = _plan(getattr(module, f"run_{name}")(spark, data_dir("sf0.001")))
+    assert "Window" not in plan, plan
+
+
+def test_first_record_is_a_partial_aggregation(spark):
+    from flightlake.plans.cleaning import first_records
+    from flightlake.sources import tables
+
+    raw = tables.read_table(spark, data_dir("sf0.001"), "accident_extract")
+    plan = _plan(first_records(cleaning.clean_fields(raw)))
+    assert "Window" not in plan
+    assert plan.count("Aggregate") >= 2, plan
