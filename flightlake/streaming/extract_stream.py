@@ -68,12 +68,22 @@ class StreamPaths:
 
 
 def first_unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's earliest record of this micro-batch, unless the id is already loaded."""
+    """Emit an id's earliest record of this micro-batch, unless the id is already loaded.
+
+    The group's rows arrive in Arrow batches and are folded one batch at a
+    time, keeping only the earliest row, so a hot id (every record whose id
+    was missing shares ``UNKNOWN``) needs no more memory than one batch.
+    """
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows[ORDER_COLUMN].idxmin()]]
+    earliest = None
+    for rows in batches:
+        candidate = rows.loc[[rows[ORDER_COLUMN].idxmin()]]
+        if earliest is None or candidate[ORDER_COLUMN].iloc[0] < earliest[ORDER_COLUMN].iloc[0]:
+            earliest = candidate
+    if earliest is not None:
+        state.update((True,))
+        yield earliest
 
 
 def first_records_stream(source: DataFrame) -> DataFrame:
