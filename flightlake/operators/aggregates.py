@@ -86,7 +86,7 @@ def measure_totals(df: DataFrame, cols: Sequence[str], total_type: str = "bigint
 
 def mean_group_size(counts: DataFrame, count_col: str = "events") -> Column:
     """Scalar mean of a count column over the observed groups."""
-    return counts.agg(F.avg(count_col)).scalar()
+    return counts.agg(F.avg(F.col(count_col).cast("double"))).scalar()
 
 
 def peak_flag(counts: DataFrame, key: str, measure: str, name: str = "is_peak") -> DataFrame:

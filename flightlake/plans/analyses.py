@@ -21,7 +21,8 @@ from flightlake.functions.labels import map_labels
 from flightlake.functions.numbers import coerce_double
 from flightlake.functions.text import PROFILE_MISSING_TOKENS, UNICODE_WHITESPACE, null_missing
 from flightlake.operators.aggregates import (
-    box_stats, correlation_matrix, crosstab, linear_trend, measure_totals, peak_flag, top_k,
+    box_stats, correlation_matrix, crosstab, linear_trend, mean_group_size, measure_totals, peak_flag,
+    top_k,
     value_counts, with_share,
 )
 from flightlake.plans.schema import INJURY_COLUMNS, RAW_TABLE, SILVER_TABLE
@@ -366,8 +367,8 @@ def monthly_variability(dated: DataFrame) -> DataFrame:
     per_month = (dated.where(F.col("event_date").isNotNull())
                  .groupBy(F.year("event_date").alias("year"), F.month("event_date").alias("month"))
                  .agg(F.count(F.lit(1)).alias("events")))
-    overall = per_month.agg(F.avg(F.col("events").cast("double"))).scalar()
-    return box_stats(per_month, "month", "events").withColumn("overall_mean", overall)
+    return box_stats(per_month, "month", "events").withColumn(
+        "overall_mean", mean_group_size(per_month, "events"))
 
 
 def _variability_sql(table: str, date: str, where: str = "TRUE") -> str:

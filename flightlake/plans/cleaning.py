@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from flightlake.functions.dates import parse_date
 from flightlake.functions.numbers import coerce_coordinate, coerce_double, coerce_int
 from flightlake.functions.text import (
-    PROFILE_MISSING_TOKENS, READ_MISSING_TOKENS, UNKNOWN, is_missing, normalize_unknown,
-    null_missing, parse_flag, strip_qualifier, truncate_text,
+    PROFILE_MISSING_TOKENS, READ_MISSING_TOKENS, UNICODE_WHITESPACE, UNKNOWN, UNKNOWN_TOKENS,
+    is_missing, normalize_unknown, null_missing, parse_flag, strip_qualifier, truncate_text,
 )
 from flightlake.operators.relational import filter_any_null, keep_first
 from flightlake.plans.schema import (
@@ -243,12 +243,6 @@ def run_silver_merge_extract(spark: SparkSession, folder: str) -> DataFrame:
     return tables.conform(merged, SILVER_SCHEMA)
 
 
-__all__ = [
-    "SILVER_SCHEMA", "clean_column", "clean_fields", "first_records", "layer_null_comparison",
-    "load_audit", "merge_into_silver", "merge_new_events", "missing_coordinate_sample",
-    "raw_to_silver", "to_silver", "write_silver",
-]
-
 
 # ---------------------------------------------------------------- DuckDB statements
 
@@ -257,8 +251,6 @@ def _sql_literal_list(values) -> str:
 
 
 def _sql_clean_column(name: str) -> str:
-    from flightlake.functions.text import UNICODE_WHITESPACE, UNKNOWN_TOKENS
-
     ws = UNICODE_WHITESPACE.replace("'", "''")
     raw = f"CASE WHEN {name} IS NULL OR {name} IN ({_sql_literal_list(READ_MISSING_TOKENS)}) THEN NULL ELSE {name} END"
     trimmed = f"trim({raw}, '{ws}')"
