@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 # Accepted event and publication date layouts, tried in this order per value.
 DATE_FORMATS = ("yyyy-M-d", "d-M-yyyy", "d/M/yyyy")
-# The shape of text each layout can accept, tested before the parser runs.
+# The shape of text each layout can accept, tested before the parser runs. The
+# parser takes day and month fields of any width ("2001-1-003") and years of
+# exactly four digits, so the shapes do too: they only skip text that cannot parse.
 DATE_SHAPES = {
-    "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
-    "d-M-yyyy": r"^\d{1,2}-\d{1,2}-\d{4}$",
-    "d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "yyyy-M-d": r"^\d{4}-\d+-\d+$",
+    "d-M-yyyy": r"^\d+-\d+-\d{4}$",
+    "d/M/yyyy": r"^\d+/\d+/\d{4}$",
 }
 
 

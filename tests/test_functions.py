@@ -78,3 +78,12 @@ def test_percent_is_exact_and_null_on_zero(spark):
 def test_airport_code_is_kept_as_delivered(spark):
     got = _apply(spark, [" unk", "NONE", None], lambda c: clean_column("airport_code", c))
     assert got == [" unk", "NONE", None]
+
+
+def test_date_layouts_accept_what_the_parser_accepts(spark):
+    values = ["2001-1-003", "001-02-2001", "1-2-02001", "2001-012-03", "0001-01-01", "2000-02-29",
+              "2001-02-29", "+2001-01-01", "2001-01-01 "]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    unguarded = F.coalesce(*[F.try_to_date("v", f) for f in ("yyyy-M-d", "d-M-yyyy", "d/M/yyyy")])
+    rows = df.orderBy("i").select(parse_date(F.col("v")), unguarded).collect()
+    assert [r[0] for r in rows] == [r[1] for r in rows]
