@@ -294,3 +294,36 @@ MISSING_COORDINATE_SAMPLE_SQL = """
 SELECT event_id, event_date, location, country, latitude, longitude FROM accident_events
 WHERE latitude IS NULL OR longitude IS NULL ORDER BY event_id ASC LIMIT 5
 """
+
+
+def _sql_layer_flags() -> str:
+    present_list = _sql_literal_list(PROFILE_MISSING_TOKENS)
+    ws = UNICODE_WHITESPACE.replace("'", "''")
+    cols = []
+    for c in SOURCE_COLUMNS:
+        cleaned = _sql_clean_column(c)
+        if c in COUNT_COLUMNS:
+            raw = (f"CASE WHEN {c} IS NULL OR {c} IN ({_sql_literal_list(READ_MISSING_TOKENS)}) "
+                   f"THEN NULL ELSE {c} END")
+            t = f"trim({raw}, '{ws}')"
+            unknown = (f"NOT coalesce(regexp_full_match({t}, "
+                       f"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'), false)")
+        elif c in TEXT_WIDTHS or c in RAW_TEXT_COLUMNS:
+            unknown = f"({cleaned}) IS NULL OR ({cleaned}) = 'UNKNOWN'"
+        else:
+            unknown = f"({cleaned}) IS NULL"
+        cols.append(f"({c} IS NULL OR {c} IN ({present_list})) AS raw_{c}")
+        cols.append(f"({unknown}) AS silver_{c}")
+    return (f"SELECT record_no, {_sql_clean_column('event_id')} AS id, " + ", ".join(cols)
+            + " FROM accident_extract")
+
+
+LAYER_NULL_COMPARISON_SQL = (
+    f"WITH f AS ({_sql_layer_flags()}),\n"
+    "k AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no) = 1)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, "
+        f"(SELECT CAST(count(*) FILTER (WHERE raw_{c}) AS BIGINT) FROM f) AS raw_missing, "
+        f"(SELECT CAST(count(*) FILTER (WHERE silver_{c}) AS BIGINT) FROM k) AS silver_unknown, "
+        f"(SELECT CAST(count(*) AS BIGINT) FROM k) AS silver_rows"
+        for c in SOURCE_COLUMNS))
