@@ -211,8 +211,10 @@ def heavy_hitters(values: DataFrame, col: str, support: float, counters: int | N
     """Values holding at least ``support`` of the rows, with lower-bound counts.
 
     Each task folds its Arrow batches into a Misra-Gries summary of
-    ``counters`` counters (memory bounded by the counter count, whatever the
-    data size); Spark sums the per-task summaries by value. A summed
+    ``counters`` counters: a batch's exact counts are added, then every
+    counter is lowered by the (counters + 1)-th largest and the non-positive
+    ones dropped. Memory is bounded by the counters plus one Arrow batch,
+    whatever the data size. Spark sums the per-task summaries by value. A summed
     estimate lies between the true count minus ``N / (counters + 1)`` and the
     true count, so with ``counters + 1 >= 2 / support`` every value with at
     least ``support * N`` rows is returned, and none below ``support / 2``.
