@@ -34,14 +34,6 @@ def parse_date(col: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Colu
     return F.coalesce(*tries)
 
 
-def year_of(col: Column | str) -> Column:
-    return F.year(col)
-
-
-def month_of(col: Column | str) -> Column:
-    return F.month(col)
-
-
 def decade(col: Column | str) -> Column:
     """Year rounded down to a multiple of ten."""
     return (F.floor(F.year(col) / 10) * 10).cast("int")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import percent
@@ -102,8 +102,6 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     on the column name with a range condition against a broadcast of six
     positions per column. No task ever holds more than one range.
     """
-    from pyspark.sql import Window
-
     spark = df.sparkSession
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
     long = (df.select(F.inline(F.array(*[

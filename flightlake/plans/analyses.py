@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.dates import decade, month_name, parse_date
@@ -127,18 +127,13 @@ def phase_risk_matrix(silver: DataFrame, k: int = 10) -> DataFrame:
              .groupBy(F.col("broad_phase_of_flight").alias("phase"))
              .agg(*[F.count_if(F.col("injury_severity") == F.lit(v)).alias(n)
                     for n, v in SEVERITY_CLASSES.items()]))
-    rank = F.row_number().over(_rank_window())
+    # The window ranks at most k rows (a top-k result), so its single partition is bounded.
+    rank = F.row_number().over(Window.orderBy(F.col("_n").desc(), F.col("phase").asc()))
     return (ranked.join(cells, "phase", "left")
             .select("phase", rank.cast("int").alias("phase_rank"),
                     *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in SEVERITY_CLASSES]))
 
 
-def _rank_window():
-    from pyspark.sql import Window
-    # Ranks at most k rows (a top-k result), so one partition is bounded.
-    return Window.orderBy(F.col("_n").desc(), F.col("phase").asc())
-
-
 PHASE_RISK_MATRIX_SQL = """
 WITH top AS (
   SELECT broad_phase_of_flight AS phase, count(*) AS n FROM accident_events
