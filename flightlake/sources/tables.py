@@ -91,16 +91,18 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def create_layer(spark: SparkSession, database: str, layer_tables: Mapping[str, tuple[StructType, str]],
-                 defaults: Mapping[str, str] | None = None) -> None:
+                 defaults: Mapping[str, str] | None = None, location: str | None = None) -> None:
     """Create the namespace if absent and point each of its tables at its data.
 
     ``layer_tables`` maps a table name to its schema and folder. A table
     that does not exist yet is created over its folder, with column
     ``defaults`` (SQL literals) for inserts that omit those columns; an
     existing table is re-pointed at the (new) folder and its cached file
-    listing refreshed, so readers of the name switch to the new data.
+    listing refreshed, so readers of the name switch to the new data. A new
+    namespace is placed at ``location`` when given (otherwise in the session's
+    warehouse folder).
     """
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database}")
+    create_namespace(spark, database, location)
     defaults = defaults or {}
     for name, (schema, path) in layer_tables.items():
         qualified = f"{database}.{name}"
@@ -115,6 +117,12 @@ def create_layer(spark: SparkSession, database: str, layer_tables: Mapping[str,
         spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION {_quote(path)}")
 
 
+def create_namespace(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the catalog namespace if absent, at ``location`` when given."""
+    where = f" LOCATION {_quote(location)}" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database}{where}")
+
+
 def insert_overwrite(df: DataFrame, name: str) -> None:
     """Replace the rows of catalog table ``name`` with ``df`` (columns by name)."""
     target = df.sparkSession.table(name)
