@@ -8,9 +8,9 @@ not loaded yet, the record with the smallest position in the micro-batch is
 emitted and the id is marked; records of loaded ids are dropped. Only the id,
 the position and the cleaned record as one JSON text cross into Python.
 
-Each micro-batch's new events are written as ``silver/batch_id=<n>`` and
-their fatal events as ``fatal_feed/batch_id=<n>``, each an overwrite of that
-batch's folder. With the checkpointed source offsets and state, a batch
+Each micro-batch's new events are written as ``silver/batch_id=<n>``, their
+fatal events as ``fatal_feed/batch_id=<n>`` and the running events per year
+as ``yearly_counts/batch_id=<n>``, each an overwrite of that batch's folder. With the checkpointed source offsets and state, a batch
 replayed after a failure writes the same rows to the same folders: every
 event is loaded once. Work per micro-batch is proportional to the batch,
 whatever has been loaded before. Files must arrive in delivery order, so an
@@ -62,6 +62,10 @@ class StreamPaths:
     def feed(self) -> str:
         return os.path.join(self.root, "fatal_feed")
 
+    @property
+    def yearly(self) -> str:
+        return os.path.join(self.root, "yearly_counts")
+
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoint")
@@ -103,8 +107,35 @@ def load_batch(firsts: DataFrame, batch_id: int, paths: StreamPaths) -> None:
                .select("event_id", "r.*"))
     batch_silver = os.path.join(paths.silver, f"batch_id={batch_id}")
     tables.overwrite(to_silver(records, stamp), batch_silver)
-    tables.overwrite(fatal_rows(spark.read.parquet(batch_silver)),
-                     os.path.join(paths.feed, f"batch_id={batch_id}"))
+    new_rows = spark.read.parquet(batch_silver)
+    tables.overwrite(fatal_rows(new_rows), os.path.join(paths.feed, f"batch_id={batch_id}"))
+    update_yearly_counts(new_rows, batch_id, paths)
+
+
+YEARLY_SCHEMA = "year int, events bigint"
+
+
+def update_yearly_counts(new_rows: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    """Add a batch's new events to the running per-year counts.
+
+    The counts after batch ``n`` are the latest earlier snapshot plus this
+    batch's events per year (a late event adds to its own, past year); the
+    result is written as snapshot ``n``. A replayed batch rebuilds the same
+    snapshot from the same earlier one. Each snapshot holds one row per year.
+    """
+    spark = new_rows.sparkSession
+    delta = (new_rows.where(F.col("event_date").isNotNull())
+             .groupBy(F.year("event_date").alias("year")).agg(F.count(F.lit(1)).alias("events")))
+    if tables.exists(spark, paths.yearly):
+        stored = spark.read.parquet(paths.yearly)
+        earlier = stored.where(F.col("batch_id") < F.lit(batch_id))
+        latest = earlier.agg(F.max("batch_id")).scalar()
+        previous = earlier.where(F.col("batch_id") == latest).select("year", "events")
+    else:
+        previous = spark.createDataFrame([], YEARLY_SCHEMA)
+    running = (previous.unionByName(delta).groupBy("year")
+               .agg(F.sum("events").cast("bigint").alias("events")))
+    tables.overwrite(running, os.path.join(paths.yearly, f"batch_id={batch_id}"))
 
 
 def start_extract_stream(spark: SparkSession, landing: str, paths: StreamPaths,
@@ -137,8 +168,8 @@ def fatal_feed(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def yearly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Events per year over all ids loaded so far (undated left out)."""
-    silver = loaded_silver(spark, paths)
-    return (silver.where(F.col("event_date").isNotNull())
-            .groupBy(F.year("event_date").alias("year"))
-            .agg(F.count(F.lit(1)).alias("events")))
+    """The latest running events per year (undated events left out)."""
+    stored = spark.read.parquet(paths.yearly)
+    latest = stored.agg(F.max("batch_id")).scalar()
+    return stored.where(F.col("batch_id") == latest).select(
+        F.col("year").cast("int").alias("year"), F.col("events").cast("bigint").alias("events"))

@@ -34,14 +34,15 @@ def test_later_versions_and_restarts_load_each_event_once(spark):
     _deliver(spark, landing, "extract_1", [(1, "A", "2001-01-05", "0"), (2, "B", "2002-03-04", "2"),
                                            (3, " A ", "2001-01-05", "9")])
     start_extract_stream(spark, landing, paths).awaitTermination()
-    _deliver(spark, landing, "extract_2", [(4, "B", "2002-03-04", "0"), (5, "C", "2003-07-08", "1")])
+    _deliver(spark, landing, "extract_2", [(4, "B", "2002-03-04", "0"), (5, "C", "2003-07-08", "1"),
+                                           (6, "D", "2001-11-30", "0")])  # D arrives late, for 2001
     start_extract_stream(spark, landing, paths).awaitTermination()
 
     silver = {r.event_id: (r.source_row, r.total_fatal_injuries) for r in loaded_silver(spark, paths).collect()}
-    assert silver == {"A": (1, 0), "B": (2, 2), "C": (5, 1)}
-    assert loaded_silver(spark, paths).count() == 3
+    assert silver == {"A": (1, 0), "B": (2, 2), "C": (5, 1), "D": (6, 0)}
+    assert loaded_silver(spark, paths).count() == 4
     assert sorted(r.event_id for r in fatal_feed(spark, paths).collect()) == ["B", "C"]
-    assert {r.year: r.events for r in yearly_counts(spark, paths).collect()} == {2001: 1, 2002: 1, 2003: 1}
+    assert {r.year: r.events for r in yearly_counts(spark, paths).collect()} == {2001: 2, 2002: 1, 2003: 1}
 
 
 def test_replayed_batch_overwrites_its_own_output(spark):
