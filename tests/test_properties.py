@@ -88,3 +88,19 @@ def test_number_rules(spark, values):
     assert _spark_clean(spark, raw, "total_fatal_injuries") == [py_count(v) for v in values]
     assert _spark_clean(spark, raw, "latitude") == [py_coordinate(v, 90) for v in values]
     assert _spark_clean(spark, raw, "amateur_built") == [py_flag(v) for v in values]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", "C", "HOT", "HOT", "HOT"]), st.integers(0, 10**6)),
+                min_size=1, max_size=300, unique_by=lambda t: t[1]))
+def test_keep_first_against_brute_force(spark, records):
+    from flightlake.operators.relational import keep_first
+
+    # every record also delivered twice (exact copies share their position)
+    rows = [(pos, key, f"v{pos}") for key, pos in records] * 2
+    df = spark.createDataFrame(rows, "record_no long, id string, v string").repartition(5)
+    got = {r.id: (r.record_no, r.v) for r in keep_first(df, ["id"], "record_no").collect()}
+    expected = {}
+    for key, pos in sorted(records, key=lambda t: t[1]):
+        expected.setdefault(key, (pos, f"v{pos}"))
+    assert got == expected
