@@ -94,6 +94,9 @@ DIMENSIONS = {
                                         "far_description")),
     "dim_weather": ("weather_key", ("weather_condition",)),
 }
+# Dimensions that grow with the events (one tuple per date pair, aircraft or
+# place); the others hold a bounded set of codes.
+GROWING_DIMENSIONS = ("dim_time", "dim_aircraft", "dim_geography")
 # Fact measures: silver name -> fact name.
 FACT_MEASURES = {
     "total_fatal_injuries": "fatal_injuries", "total_serious_injuries": "serious_injuries",
