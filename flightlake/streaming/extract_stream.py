@@ -2,11 +2,11 @@
 
 A Structured Streaming file source watches a landing folder of delivered
 extract files (fixed all-text schema). Records are cleaned with the batch
-job's rules (JVM-side), then grouped by cleaned event id into a keyed state
-store that remembers which ids are loaded (one boolean per id). For an id
-not loaded yet, the record with the smallest position in the micro-batch is
-emitted and the id is marked; records of loaded ids are dropped. Only the id,
-the position and the cleaned record as one JSON text cross into Python.
+job's rules (JVM-side) and reduced to the earliest record per cleaned event
+id within the micro-batch (vectorised pandas per partition: once per input
+split, then again after a hash repartition by id). Spark's streaming
+deduplication then keeps an id only if no earlier batch loaded it; its state
+store remembers every loaded id.
 
 Each micro-batch's new events are written as ``silver/batch_id=<n>``, their
 fatal events as ``fatal_feed/batch_id=<n>`` and the running events per year
@@ -28,7 +28,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import LongType, StructField, StructType
 
 from flightlake.plans.cleaning import clean_fields, to_silver
@@ -38,7 +37,6 @@ from flightlake.sources import tables
 from flightlake.sources.extract import text_schema
 
 FIRSTS_SCHEMA = "event_id string, record_no long, payload string"
-STATE_SCHEMA = "loaded boolean"
 PAYLOAD_SCHEMA = StructType([f for f in CLEAN_SCHEMA.fields if f.name != "event_id"])
 
 
@@ -71,32 +69,31 @@ class StreamPaths:
         return os.path.join(self.root, "_checkpoint")
 
 
-def first_unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's earliest record of this micro-batch, unless the id is already loaded.
-
-    The group's rows arrive in Arrow batches and are folded one batch at a
-    time, keeping only the earliest row, so a hot id (every record whose id
-    was missing shares ``UNKNOWN``) needs no more memory than one batch.
-    """
-    if state.exists:
+def earliest_per_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep each id's record with the smallest position among one partition's rows."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
         return
-    earliest = None
-    for rows in batches:
-        candidate = rows.loc[[rows[ORDER_COLUMN].idxmin()]]
-        if earliest is None or candidate[ORDER_COLUMN].iloc[0] < earliest[ORDER_COLUMN].iloc[0]:
-            earliest = candidate
-    if earliest is not None:
-        state.update((True,))
-        yield earliest
+    rows = pd.concat(frames, ignore_index=True)
+    yield rows.loc[rows.groupby("event_id", sort=False)[ORDER_COLUMN].idxmin()]
 
 
 def first_records_stream(source: DataFrame) -> DataFrame:
-    """Streaming first records per cleaned event id, as (event_id, record_no, payload)."""
+    """Streaming first records per cleaned event id, as (event_id, record_no, payload).
+
+    Within a micro-batch, each input split first keeps its earliest record
+    per id (so a hot id crosses the shuffle once per split), then the rows
+    are hash-partitioned by id and reduced again, leaving one row per id.
+    Across micro-batches, Spark's deduplication state store drops ids loaded
+    by an earlier batch. Python runs once per partition on Arrow batches;
+    the per-id state lives in the JVM state store.
+    """
     clean = clean_fields(source)
     keyed = clean.select("event_id", ORDER_COLUMN,
                          F.to_json(F.struct(*PAYLOAD_SCHEMA.fieldNames())).alias("payload"))
-    return keyed.groupBy("event_id").applyInPandasWithState(
-        first_unseen, FIRSTS_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+    per_split = keyed.mapInPandas(earliest_per_id, FIRSTS_SCHEMA)
+    per_batch = per_split.repartition("event_id").mapInPandas(earliest_per_id, FIRSTS_SCHEMA)
+    return per_batch.dropDuplicates(["event_id"])
 
 
 def load_batch(firsts: DataFrame, batch_id: int, paths: StreamPaths) -> None:
