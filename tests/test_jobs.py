@@ -150,3 +150,18 @@ def test_data_dictionary_reads_back_descriptions(spark):
     assert all(r.description for r in rows)
     assert len(rows) == sum(len(spark.read.parquet(tables.table_path(data_dir("sf0.001"), t)).columns)
                             for t in ("accident_events", *star.STAR_TABLES))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitter_makes_against_exact_counts(spark, scale):
+    from flightlake.functions.text import is_missing
+
+    folder = data_dir(scale)
+    got = {r.make: r.approx_count for r in profiling.run_heavy_hitter_makes(spark, folder).collect()}
+    raw = tables.read_table(spark, folder, "accident_extract")
+    exact = {r.make: r.n for r in raw.where(~is_missing("make")).groupBy("make")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    n = sum(exact.values())
+    assert {m for m, c in exact.items() if c >= 0.01 * n} <= set(got)
+    for make, estimate in got.items():
+        assert exact[make] >= 0.005 * n and exact[make] - 0.005 * n <= estimate <= exact[make]
