@@ -96,16 +96,18 @@ def test_layout_round_trip(spark):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
-def test_approx_distinct_within_five_percent(spark):
-    raw = tables.read_table(spark, data_dir("sf0.01"), "accident_extract")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, scale):
+    raw = tables.read_table(spark, data_dir(scale), "accident_extract")
     approx = {r.column_name: r.approx_distinct for r in profiling.approx_distinct_profile(raw).collect()}
     exact = {r.column_name: r.distinct_values for r in profiling.categorical_summary(raw).collect()}
     for c, n in exact.items():
         assert abs(approx[c] - n) <= max(0.05 * n, 5 if n < 100 else 0), (c, approx[c], n)
 
 
-def test_approx_quantiles_rank_within_one_percent(spark):
-    silver = tables.read_table(spark, data_dir("sf0.01"), "accident_events")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quantiles_rank_within_one_percent(spark, scale):
+    silver = tables.read_table(spark, data_dir(scale), "accident_events")
     for r in profiling.approx_numeric_quantiles(silver).collect():
         values = sorted(x[0] for x in silver.select(F.col(r.column_name).cast("double"))
                         .where(F.col(r.column_name).isNotNull()).collect())
