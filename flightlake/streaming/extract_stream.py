@@ -69,13 +69,25 @@ class StreamPaths:
         return os.path.join(self.root, "_checkpoint")
 
 
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.reset_index(drop=True)
+    return rows.loc[rows.groupby("event_id", sort=False)[ORDER_COLUMN].idxmin()]
+
+
 def earliest_per_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep each id's record with the smallest position among one partition's rows."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    yield rows.loc[rows.groupby("event_id", sort=False)[ORDER_COLUMN].idxmin()]
+    """Keep each id's record with the smallest position among one partition's rows.
+
+    Arrow batches are folded one at a time into the earliest rows seen so
+    far, so memory follows the number of distinct ids, not of records (all
+    records whose id was missing share one id).
+    """
+    kept = None
+    for batch in batches:
+        if len(batch):
+            reduced = _earliest(batch)
+            kept = reduced if kept is None else _earliest(pd.concat([kept, reduced]))
+    if kept is not None:
+        yield kept
 
 
 def first_records_stream(source: DataFrame) -> DataFrame:

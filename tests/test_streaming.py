@@ -55,3 +55,19 @@ def test_replayed_batch_overwrites_its_own_output(spark):
     load_batch(firsts, 4, paths)  # the same batch written again after a failure
     assert [r.event_id for r in loaded_silver(spark, paths).collect()] == ["Z"]
     assert [r.deaths for r in fatal_feed(spark, paths).collect()] == [3]
+
+
+def test_earliest_per_id_folds_batches():
+    import pandas as pd
+
+    from flightlake.streaming.extract_stream import earliest_per_id
+
+    batches = [
+        pd.DataFrame({"event_id": ["UNKNOWN", "A", "UNKNOWN"], "record_no": [9, 4, 3], "payload": ["u9", "a4", "u3"]}),
+        pd.DataFrame({"event_id": [], "record_no": [], "payload": []}),
+        pd.DataFrame({"event_id": ["A", "UNKNOWN", "B"], "record_no": [2, 5, 7], "payload": ["a2", "u5", "b7"]}),
+        pd.DataFrame({"event_id": ["A"], "record_no": [2], "payload": ["a2"]}),  # an exact copy
+    ]
+    out = pd.concat(list(earliest_per_id(iter(batches))))
+    assert dict(zip(out["event_id"], out["payload"])) == {"UNKNOWN": "u3", "A": "a2", "B": "b7"}
+    assert len(out) == 3
