@@ -26,3 +26,17 @@ def test_clean_then_star_commands(spark):
     assert report["rows_read"] - report["duplicates_removed"] == report["rows_loaded"]
     paths = main(["star", os.path.join(root, "silver"), os.path.join(root, "gold")], spark)
     assert spark.read.parquet(paths["fact_accident"]).count() > 0
+
+
+def test_stream_command_loads_arrived_files(spark):
+    from test_streaming import _deliver
+
+    from flightlake.streaming.extract_stream import StreamPaths, loaded_silver
+
+    root = tempfile.mkdtemp(prefix="cli-stream-")
+    landing = os.path.join(root, "landing")
+    _deliver(spark, landing, "extract_1", [(1, "E1", "2005-05-05", "1"), (2, "E1", "2005-05-05", "3")])
+    result = main(["stream", landing, os.path.join(root, "out")], spark)
+    assert result["batches"] >= 1
+    rows = loaded_silver(spark, StreamPaths(os.path.join(root, "out"))).collect()
+    assert [(r.event_id, r.total_fatal_injuries) for r in rows] == [("E1", 1)]
