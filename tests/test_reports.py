@@ -68,3 +68,15 @@ def test_maker_stats_keeps_upper_case_unknown(spark):
     silver = cleaning.raw_to_silver(raw, dt.datetime(2024, 1, 1))
     got = [tuple(r) for r in reports.maker_stats(silver).collect()]
     assert sorted(got) == [("Acme", 1, 0, 0), ("UNKNOWN", 1, 0, 1)]
+
+
+def test_views_are_registered_by_name(spark):
+    from conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    fatal = reports.run_fatal_events(spark, folder)
+    makers = reports.run_maker_stats(spark, folder)
+    assert spark.table("fatal_events").count() == fatal.count()
+    assert spark.sql("SELECT count(*) FROM maker_stats").first()[0] == makers.count()
+    deaths = [r.deaths for r in spark.table("fatal_events").collect()]
+    assert deaths == sorted(deaths, reverse=True) and min(deaths) > 0
