@@ -167,3 +167,18 @@ def test_heavy_hitter_makes_against_exact_counts(spark, scale):
     assert {m for m, c in exact.items() if c >= 0.01 * n} <= set(got)
     for make, estimate in got.items():
         assert exact[make] >= 0.005 * n and exact[make] - 0.005 * n <= estimate <= exact[make]
+
+
+def test_second_refresh_repoints_the_catalog(spark):
+    folder = data_dir("sf0.001")
+    raw = tables.read_table(spark, folder, "accident_extract")
+    root = tempfile.mkdtemp(prefix="refresh-twice-")
+    star.refresh_warehouse(spark, raw, root, STAMP)
+    first = star.published_snapshot(spark, root)
+    star.refresh_warehouse(spark, raw, root, STAMP)
+    second = star.published_snapshot(spark, root)
+    assert second != first
+    files = spark.table("gold.fact_accident").inputFiles()
+    assert files and all(os.path.basename(second) in f for f in files)
+    assert spark.read.parquet(os.path.join(first, "fact_accident")).count() == \
+        spark.table("gold.fact_accident").count()
