@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 STATISTICS = (
     "words", "word_length", "distinct_words", "repeated_neighbours",
     "signs", "capitals", "digits", "lines", "stops", "longest_word",
-)
+)
 #: Weight of the spherical part of each class covariance.
 SHRINKAGE = 0.05
 #: A document is kept from this score on.
