@@ -35,8 +35,9 @@ WIDTH = 16
 NOISE = 128
 BATCH = 2048
 STEP = 0.1
-#: Tokens scored at a time; bounds memory.
+#: Tokens gathered before scoring, and tokens in one matrix product, whose result should fit a cache.
 SCORED_AT_ONCE = 8192
+PRODUCT_ROWS = 256
 
 
 @dataclass
@@ -214,8 +215,8 @@ def _scores(vocabulary: Vocabulary, model: LogBilinear):
         ranks = np.concatenate([ranks for _, ranks in group])
         classes = vocabulary.classes(ranks)
         before = np.concatenate([contexts_of(vocabulary.classes(r)) for _, r in group])
-        steps = range(0, len(classes), SCORED_AT_ONCE)
-        logs = np.concatenate([model.log_probabilities(before[k : k + SCORED_AT_ONCE], classes[k : k + SCORED_AT_ONCE]) for k in steps]).astype(np.float64)
+        steps = [slice(k, k + PRODUCT_ROWS) for k in range(0, len(classes), PRODUCT_ROWS)]
+        logs = np.concatenate([model.log_probabilities(before[k], classes[k]) for k in steps]).astype(np.float64)
         travelled = ranks < len(vocabulary.ranks)
         own = np.where(travelled, np.log(vocabulary.by_rank[ranks] + 0.5), 0.0)
         starts = np.cumsum(sizes) - sizes

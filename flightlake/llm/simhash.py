@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.llm.batches import whole_groups
 from flightlake.llm.components import components
 from flightlake.llm.shingles import shingle_hashes
 
@@ -89,32 +90,11 @@ def linked(prints: np.ndarray, tiles: np.ndarray, radius: int) -> tuple[np.ndarr
 
 def _linked_buckets(radius: int):
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by bucket; one bucket (or tile pair) is held at a time."""
-        held: list[pa.RecordBatch] = []
-
-        def found() -> pa.RecordBatch:
-            bucket = pa.Table.from_batches(held)
-            keys = bucket["bucket"].to_numpy()
-            prints, tiles = bucket["print"].to_numpy(), bucket["tile"].to_numpy()
-            cuts = [0, *(np.nonzero(keys[1:] != keys[:-1])[0] + 1).tolist(), len(keys)]
+        for rows, cuts in whole_groups(batches, "bucket"):
+            prints, tiles = rows["print"].to_numpy(), rows["tile"].to_numpy()
             pairs = [linked(prints[a:b], tiles[a:b], radius) for a, b in zip(cuts, cuts[1:], strict=False) if b - a > 1]
             columns = [np.concatenate([p[k] for p in pairs]) if pairs else np.empty(0, np.int64) for k in (0, 1)]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
-
-        for batch in batches:
-            keys = batch["bucket"].to_numpy()
-            if not len(keys):
-                continue
-            # everything before the batch's last bucket is complete
-            cut = int(np.searchsorted(keys, keys[-1]))
-            if cut or (held and held[-1]["bucket"][-1].as_py() != keys[0]):
-                if cut:
-                    held.append(batch.slice(0, cut))
-                yield found()
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield found()
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
     return of_partition
 
@@ -139,16 +119,37 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return dealt.mapInArrow(_linked_buckets(radius), "a bigint, b bigint")
 
 
-def groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Per document: ``print``, and ``component_id``, the smallest doc_id reachable over links."""
-    printed = docs.select("doc_id", fingerprints(F.col("text"), words).alias("print")).checkpoint()
+def components_of_prints(printed: DataFrame, radius: int) -> DataFrame:
+    """Map each ``print`` to the smallest ``doc_id`` reachable from it over links."""
     distinct = printed.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = components(links(distinct.select("print"), radius))
     rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return printed.join(rooted.join(smallest, "root").select("print", "component_id"), "print")
+    return rooted.join(smallest, "root").select("print", "component_id", "root")
+
+
+def groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """Per document: ``print``, and ``component_id``, the smallest doc_id reachable over links."""
+    printed = docs.select("doc_id", fingerprints(F.col("text"), words).alias("print")).checkpoint()
+    return printed.join(components_of_prints(printed, radius), "print").select("doc_id", "print", "component_id")
+
+
+def first_of_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """The documents without near-duplicates: of each group the row with the smallest doc_id stays.
+
+    Ties, such as repeated rows or missing ids, go by a digest of the text, then by an arbitrary
+    but single row. ``docs`` is read twice and must give its rows in the same order, as a stored
+    table does.
+    """
+    # the digest and row number tell rows apart, and only they travel until the choice is made
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    marked = numbered.select("_row", "doc_id", F.xxhash64("text").alias("digest"), fingerprints(F.col("text"), words).alias("print")).checkpoint()
+    rooted = marked.join(components_of_prints(marked, radius).select("print", "root"), "print")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("digest"), F.col("_row"))
+    first = rooted.groupBy("root").agg(F.min(order).alias("first")).select("first._row")
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
