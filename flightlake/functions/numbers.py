@@ -46,17 +46,18 @@ def null_out_of_range(col: Column | str, bound: float) -> Column:
 def rounded_ratio(num: Column, den: Column, scale: int = 1, places: int = 2) -> Column:
     """``scale * num / den`` rounded half away from zero, as a double.
 
-    Exact for integral, non-negative ``num`` and positive ``den``: the
-    rounding is done in integer arithmetic,
-    ``(2 * scale * 10^places * num + den) div (2 * den) / 10^places``,
+    Exact for integral ``num`` and positive ``den``: the rounding is done in
+    integer arithmetic on the size of ``num``,
+    ``(2 * scale * 10^places * |num| + den) div (2 * den) / 10^places``,
     so 23 of 160 gives 14.38 although 14.375 is not a double. Null when
     ``den`` is 0 or null.
     """
     p = 10 ** places
     n = num.cast("long")
     d = F.nullif(den.cast("long"), F.lit(0))
-    q = F.lit(2 * scale * p) * n + d
-    return F.call_function("div", q, F.lit(2) * d).cast("double") / F.lit(float(p))
+    q = F.lit(2 * scale * p) * F.abs(n) + d
+    size = F.call_function("div", q, F.lit(2) * d).cast("double") / F.lit(float(p))
+    return F.when(n < 0, -size).otherwise(size)
 
 
 def percent(num: Column, den: Column, places: int = 2) -> Column:

@@ -11,6 +11,7 @@ from flightlake.functions import (
     coerce_coordinate, coerce_int, day_no, normalize_unknown, parse_date, parse_flag, percent,
     strip_qualifier, strip_text, truncate_text,
 )
+from flightlake.functions.numbers import rounded_ratio
 from flightlake.plans.cleaning import clean_column
 
 
@@ -87,3 +88,9 @@ def test_date_layouts_accept_what_the_parser_accepts(spark):
     unguarded = F.coalesce(*[F.try_to_date("v", f) for f in ("yyyy-M-d", "d-M-yyyy", "d/M/yyyy")])
     rows = df.orderBy("i").select(parse_date(F.col("v")), unguarded).collect()
     assert [r[0] for r in rows] == [r[1] for r in rows]
+
+
+def test_negative_ratios_round_like_positive_ones(spark):
+    df = spark.createDataFrame([(-1, 3), (1, 3), (-23, 160), (0, 5)], "n long, d long")
+    got = [r[0] for r in df.select(rounded_ratio(F.col("n"), F.col("d"))).collect()]
+    assert got == [-0.33, 0.33, -0.14, 0.0]
