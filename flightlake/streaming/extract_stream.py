@@ -136,7 +136,8 @@ def update_yearly_counts(new_rows: DataFrame, batch_id: int, paths: StreamPaths)
     delta = (new_rows.where(F.col("event_date").isNotNull())
              .groupBy(F.year("event_date").alias("year")).agg(F.count(F.lit(1)).alias("events")))
     if tables.exists(spark, paths.yearly):
-        stored = spark.read.parquet(paths.yearly)
+        # a batch that died while writing leaves a folder without data to infer a schema from
+        stored = spark.read.schema(f"{YEARLY_SCHEMA}, batch_id bigint").parquet(paths.yearly)
         earlier = stored.where(F.col("batch_id") < F.lit(batch_id))
         latest = earlier.agg(F.max("batch_id")).scalar()
         previous = earlier.where(F.col("batch_id") == latest).select("year", "events")

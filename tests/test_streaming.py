@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from flightlake.plans.schema import SOURCE_COLUMNS
 from flightlake.streaming.extract_stream import (
-    StreamPaths, fatal_feed, load_batch, loaded_silver, start_extract_stream, yearly_counts,
+    StreamPaths, fatal_feed, load_batch, loaded_silver, start_extract_stream, update_yearly_counts,
+    yearly_counts,
 )
 
 
@@ -71,3 +73,12 @@ def test_earliest_per_id_folds_batches():
     out = pd.concat(list(earliest_per_id(iter(batches))))
     assert dict(zip(out["event_id"], out["payload"])) == {"UNKNOWN": "u3", "A": "a2", "B": "b7"}
     assert len(out) == 3
+
+
+def test_counts_survive_a_folder_without_data(spark, tmp_path):
+    """A first batch that died while writing leaves an empty folder behind."""
+    paths = StreamPaths(str(tmp_path))
+    (tmp_path / "yearly_counts" / "batch_id=0").mkdir(parents=True)
+    new = spark.createDataFrame([("a", dt.date(2001, 5, 1))], "event_id string, event_date date")
+    update_yearly_counts(new, 0, paths)
+    assert [tuple(r) for r in yearly_counts(spark, paths).collect()] == [(2001, 1)]
