@@ -109,7 +109,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         .where(F.col("value").isNotNull()))
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     ranged = (counts.repartitionByRange(parts, "column_name", "value")
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())  # the bounds of the ranges are sampled anew whenever the shuffle runs
     running = Window.partitionBy("_pid", "column_name").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_cum", F.sum("_n").over(running))
