@@ -67,23 +67,6 @@ def shared_work_dir(spark: SparkSession) -> str:
     return os.path.join(str(base), f"flightlake-{uuid.uuid4().hex}")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread ``df`` on ``key`` over all task slots when it has fewer partitions.
-
-    For CPU-heavy per-row work over inputs that arrive in few splits (small
-    files, few row groups). ``key`` should be nearly unique (a record
-    position), so no partition is hot and a retried task gets the same rows.
-    Inputs with at least one split per slot, the normal case for large
-    tables, and streams pass through without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, key)
-    return df
-
-
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under ``name`` and return the view as a DataFrame."""
     df.createOrReplaceTempView(name)
