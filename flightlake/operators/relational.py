@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- filters
@@ -85,6 +85,26 @@ def duplicate_count(df: DataFrame, keys: Sequence[str]) -> Column:
 # ---------------------------------------------------------------- star schema
 
 
+def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows 1, 2, ... by ``order``, which must tell all rows apart.
+
+    Rows are sorted in ranges and numbered inside each; a table of one row per
+    range gives each its offset. The sorted rows are stored first, because the
+    bounds of the ranges are sampled anew whenever the sort runs. The numbers
+    themselves do not depend on the bounds, so reruns repeat them.
+    """
+    low_bits = (1 << 33) - 1  # the part of the id that counts rows of a partition
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_range", F.spark_partition_id())
+              .withColumn(name, F.monotonically_increasing_id().bitwiseAND(low_bits) + 1)
+              .checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset"))
+
+
 def build_dimension(df: DataFrame, attrs: Sequence[str], order: str, key: str) -> DataFrame:
     """Distinct ``attrs`` tuples (null equals null) keyed by first appearance.
 

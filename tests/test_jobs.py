@@ -62,10 +62,6 @@ def test_star_rejoins_to_silver_and_is_clean(spark):
     assert flat.exceptAll(dated).count() == 0 and dated.exceptAll(flat).count() == 0
     report = {(r.check, r.table_name, r.columns): r.violations
               for r in star.integrity_report(stored).collect()}
-    # time tuples of undated (rejected) events stay in dim_time: one per publication date
-    undated = silver.where(F.col("event_date").isNull())
-    assert report.pop(("not_null", "dim_time", "event_date")) == \
-        undated.select("publication_date").distinct().count()
     assert all(v == 0 for k, v in report.items() if k[0] != "length"), report
     rejects = spark.read.parquet(paths["rejects"]).count()
     assert rejects == silver.where(F.col("event_date").isNull()).count()
@@ -85,6 +81,41 @@ def test_merge_adds_only_new_ids_and_is_idempotent(spark):
     assert events.exceptAll(twice.select(*events.columns)).count() == 0
 
 
+def test_star_of_merged_deliveries_with_overlapping_positions(spark):
+    """Positions restart in each delivery, so merged events share them; keys must not."""
+    silver = tables.read_table(spark, data_dir("sf0.001"), "accident_events")
+    again = silver.withColumn("event_id", F.concat(F.lit("late-"), "event_id")).withColumn(
+        "make", F.concat("make", F.lit(" II")))
+    merged = silver.unionByName(again)
+    keys = []
+    for _ in range(2):
+        paths = star.write_star(spark, merged.repartition(5), tempfile.mkdtemp(prefix="star-"))
+        stored = {name: spark.read.parquet(paths[name]) for name in star.STAR_TABLES}
+        keys.append(stored["fact_accident"].select("event_id", "accident_key", "aircraft_key"))
+    flat = star.denormalize(stored).drop("accident_key")
+    dated = merged.where(F.col("event_date").isNotNull()).select(*SOURCE_COLUMNS)
+    assert flat.exceptAll(dated).count() == 0 and dated.exceptAll(flat).count() == 0
+    assert keys[0].exceptAll(keys[1]).count() == 0
+
+
+def test_failed_check_leaves_the_stored_star(spark):
+    silver = tables.read_table(spark, data_dir("sf0.001"), "accident_events")
+    root = tempfile.mkdtemp(prefix="star-")
+    paths = star.write_star(spark, silver, root)
+    before = {name: spark.read.parquet(paths[name]).count() for name in star.STAR_TABLES}
+    with pytest.raises(ValueError, match="integrity"):
+        star.write_star(spark, silver.limit(50).unionByName(silver.limit(50)), root)  # repeated event ids
+    assert before == {name: spark.read.parquet(paths[name]).count() for name in star.STAR_TABLES}
+
+
+def test_rejects_and_fact_are_all_events(spark):
+    silver = tables.read_table(spark, data_dir("sf0.01"), "accident_events")
+    rejects = star.run_star_rejects(spark, data_dir("sf0.01"))
+    assert {r.reject_reason for r in rejects.select("reject_reason").distinct().collect()} == {"missing event_date"}
+    undated = silver.where(F.col("event_date").isNull())
+    assert rejects.drop("reject_reason").exceptAll(undated).count() == 0 and rejects.count() == undated.count()
+
+
 def test_layout_round_trip(spark):
     folder = data_dir("sf0.01")
     silver = tables.read_table(spark, folder, "accident_events")
