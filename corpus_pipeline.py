@@ -40,11 +40,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, packed, with their number and the digest of the text they decode to."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), ranks).alias("token_ids"))
-    return encoded.withColumns({
-        "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-        "decoded_sha256": F.sha2(bpe.decode(F.col("token_ids"), ranks), 256),
-    })
+    encoded = docs.select("doc_id", "lang", "source", bpe.round_trip(F.col("text"), ranks).alias("tokens"))
+    return encoded.select(
+        "doc_id", "lang", "source",
+        F.col("tokens.ids").alias("token_ids"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -27,9 +27,9 @@ ASCII_PATTERN = r""" ?[A-Za-z]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^\t-\r A-Za-z0
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Characters encoded at a time, and encoded pieces a worker remembers. Both bound memory only.
-CHARS_AT_ONCE = 2_000_000
-PIECES_KEPT = 600_000
-TOKENS_AT_ONCE = 300_000
+CHARS_AT_ONCE = 500_000
+PIECES_KEPT = 250_000
+TOKENS_AT_ONCE = 200_000
 #: Pieces of more bytes are merged by a heap, because a query step per merge would take
 #: time quadratic in their length.
 LONG_PIECE = 200
@@ -86,7 +86,7 @@ class _Merger:
         self.ascii_pattern = re.compile(ASCII_PATTERN)
         self.known: dict[str, bytes] = {}
         self.letters = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         splits = [
             (left * 65536 + right, rank)
             for token, rank in self.ranks.items()
@@ -243,11 +243,28 @@ def decode(ids: Column, ranks: bytes) -> Column:
     return token_bytes(ids)
 
 
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """Struct of ``ids``, as from ``encode``, and ``decoded``, the bytes decoded from them.
+
+    One worker does both, which takes half the memory of the two steps in a row.
+    """
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        merger = _merger(ranks)
+        for texts in batches:
+            ids, decoded = [], []
+            for group in _in_groups(texts, lambda t: len(t or ""), CHARS_AT_ONCE):
+                ids += merger.encode(group)
+                decoded += merger.decode(ids[-len(group):])
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both_ways(text)
+
+
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Per document: token count, digest of its ids and digest of the text decoded from them."""
-    encoded = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select(
+    return docs.select("doc_id", round_trip(F.col("text"), ranks).alias("r")).select("doc_id", "r.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
