@@ -93,9 +93,15 @@ class LogBilinear:
         return np.einsum("ncw,cw->nw", self.inputs[before], self.distances)
 
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        logits = self.contexts(before) @ self.outputs.T + self.biases[:, 0]
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits[np.arange(len(classes)), classes] - np.log(np.exp(logits).sum(axis=1))
+        """Natural logarithms, normalised over all classes."""
+        context = self.contexts(before)
+        products = context @ self.outputs.T
+        own = products[np.arange(len(classes)), classes] + self.biases[classes, 0]
+        largest = max(float(products.max()) - 60, 0.0)  # keeps the exponentials finite
+        if largest:
+            products -= largest
+        np.exp(products, out=products)
+        return own - largest - np.log(products @ np.exp(self.biases[:, 0]))
 
 
 def contexts_of(classes: np.ndarray) -> np.ndarray:
@@ -185,6 +191,24 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     return LogBilinear(*(rows[:, : part.shape[1]] for rows, part in zip(np.split(rows, cuts), start.parts(), strict=True)))
 
 
+def most_common(counts: DataFrame, limit: int) -> dict[str, int]:
+    """At most ``limit`` words by falling count. A word is in if all words of its size of count fit.
+
+    The sizes are steps of a tenth, so that the driver receives a short table and then the words.
+    """
+    size = F.floor(F.log("count") * 10)
+    held, least = 0, None
+    for step, words in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += words
+        if held > limit:
+            break
+        least = step
+    if least is None:
+        return {}
+    found = counts.where(size >= least).collect()
+    return dict(sorted(map(tuple, found), key=lambda row: (-row[1], row[0])))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """Count of every word, and of the end token."""
     lowered = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -239,8 +263,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     texts = docs.where(training).select("text")
     counts = word_counts(texts).checkpoint()
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
-    vocabulary = Vocabulary(dict(tuple(row) for row in common), *totals)
+    vocabulary = Vocabulary(most_common(counts, COMMON_WORDS), *totals)
     model = train(texts, vocabulary)
 
     kind = "struct<n_tokens:bigint,n_known:bigint,base:double,model:double,rare:array<string>>"
