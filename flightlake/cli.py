@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.plans import analyses, cleaning, profiling, raw_analyses, reports, star
 from flightlake.sources import tables
-from flightlake.streaming.extract_stream import StreamPaths, start_extract_stream
+from flightlake.streaming.extract_stream import STATE_STORE, StreamPaths, start_extract_stream
 
 REPORT_MODULES = (reports, analyses, raw_analyses, profiling, cleaning, star)
 
@@ -74,6 +74,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif args.command == "star":
         result = star.write_star(spark, spark.read.parquet(args.silver), args.gold)
     elif args.command == "stream":
+        for setting, value in STATE_STORE.items():
+            spark.conf.set(setting, value)
         query = start_extract_stream(spark, args.landing, StreamPaths(args.root),
                                      max_files_per_trigger=args.max_files,
                                      available_now=not args.continuous)

@@ -7,9 +7,9 @@ with ``unpivot`` / ``inline``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,48 +206,22 @@ def approx_distinct(df: DataFrame, cols: Sequence[str], is_missing: Callable[[st
                       F.col("approx_distinct").cast("bigint").alias("approx_distinct"))
 
 
-def heavy_hitters(values: DataFrame, col: str, support: float, counters: int | None = None) -> DataFrame:
+def heavy_hitters(values: DataFrame, col: str, support: float) -> DataFrame:
     """Values holding at least ``support`` of the rows, with lower-bound counts.
 
-    Each task folds its Arrow batches into a Misra-Gries summary of
-    ``counters`` counters: a batch's exact counts are added, then every
-    counter is lowered by the (counters + 1)-th largest and the non-positive
-    ones dropped. Memory is bounded by the counters plus one Arrow batch,
-    whatever the data size. Spark sums the per-task summaries by value. A summed
-    estimate lies between the true count minus ``N / (counters + 1)`` and the
-    true count, so with ``counters + 1 >= 2 / support`` every value with at
-    least ``support * N`` rows is returned, and none below ``support / 2``.
-    Null values are not counted.
+    One aggregation merges the tasks' frequent-item sketches, whose size
+    follows from ``support`` alone. A sketch of ``tracked`` items overstates a
+    count by at most ``2.625 / tracked`` of the N rows. That bound is taken
+    off, so a count is never above the true one and at most a fortieth of
+    ``support * N`` below it. Every value with ``support * N`` rows is
+    returned, and none below half of that. Null values are not counted.
     """
-    if counters is None:
-        counters = int(2 / support + 0.999999) - 1
-    schema = f"{col} string, approx_count bigint, rows bigint"
-
-    def summarise(batches):
-        summary: dict = {}
-        seen = 0
-        for batch in batches:
-            s = batch[col].dropna()
-            seen += len(s)
-            for value, n in s.value_counts().items():
-                summary[value] = summary.get(value, 0) + int(n)
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {v: n - cut for v, n in summary.items() if n > cut}
-        out = pd.DataFrame({col: list(summary.keys()),
-                            "approx_count": list(summary.values()),
-                            "rows": [0] * len(summary)})
-        total = pd.DataFrame({col: [None], "approx_count": [0], "rows": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    # The merged summary holds at most (tasks x counters) rows; checkpointing
-    # it lets the total and the filter below share one pass over the data.
-    merged = (values.select(F.col(col).cast("string").alias(col))
-              .mapInPandas(summarise, schema)
-              .groupBy(col).agg(F.sum("approx_count").alias("approx_count"),
-                                F.sum("rows").alias("rows"))
-              .checkpoint(eager=True))
-    n = merged.where(F.col(col).isNull()).agg(F.sum("rows")).scalar()
-    threshold = n.cast("double") * F.lit(support / 2)
-    return (merged.where(F.col(col).isNotNull() & (F.col("approx_count") >= threshold))
-            .select(col, F.col("approx_count").cast("bigint").alias("approx_count")))
+    tracked = math.ceil(100 / support)
+    top = F.call_function("approx_top_k", F.col(col), F.lit(math.ceil(2 / support)), F.lit(tracked))
+    found = (values.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull())
+             .agg(top.alias("_top"), F.count(F.lit(1)).alias("_n"))
+             .select("_n", F.inline("_top").alias(col, "_count")))
+    count = F.col("_count") - F.floor(F.col("_n") * F.lit(2.625 / tracked))
+    return (found.select(col, "_n", count.cast("bigint").alias("approx_count"))
+            .where(F.col("approx_count") >= F.col("_n") * F.lit(support / 2))
+            .select(col, "approx_count"))

@@ -8,9 +8,12 @@ is collected to the driver and no Python runs per row.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flightlake.functions.dates import parse_date
 from flightlake.functions.numbers import coerce_coordinate, coerce_double, coerce_int
@@ -18,25 +21,43 @@ from flightlake.functions.text import (
     PROFILE_MISSING_TOKENS, READ_MISSING_TOKENS, UNICODE_WHITESPACE, UNKNOWN, UNKNOWN_TOKENS,
     is_missing, normalize_unknown, null_missing, parse_flag, strip_qualifier, truncate_text,
 )
+from flightlake.operators.profile import missing_counts, per_column
 from flightlake.operators.relational import filter_any_null, keep_first
 from flightlake.plans.schema import (
     CLEAN_SCHEMA, COORDINATE_BOUNDS, FILE_COLUMN, SOURCE_HEADERS, COUNT_COLUMNS, DATE_COLUMNS,
     ORDER_COLUMN, RAW_TABLE, RAW_TEXT_COLUMNS, SILVER_SCHEMA, SILVER_TABLE, SOURCE_COLUMNS, TEXT_WIDTHS,
 )
 from flightlake.sources import tables
-from flightlake.sources.extract import csv_scan
+from flightlake.sources.extract import csv_scan, number_records, text_schema
 
 
-def read_delivery(spark: SparkSession, path: str, encoding: str = "cp1252") -> DataFrame:
+def extract_schema() -> StructType:
+    """Schema of a stored extract: position, file name, 31 text columns."""
+    text = text_schema([FILE_COLUMN, *SOURCE_COLUMNS])
+    return StructType([StructField(ORDER_COLUMN, LongType(), True), *text.fields])
+
+
+def read_delivery(spark: SparkSession, path: str, encoding: str = "cp1252", multi_line: bool = True) -> DataFrame:
     """Read delivered CSV extract files (original headers) as the raw extract.
 
     Every file must carry the 31 source headers; columns are renamed to the
     snake-case names, missing-value tokens are nulled, and each record gets
     its position in the delivery (``record_no``) and its file name
-    (``extract_name``).
+    (``extract_name``). Set ``multi_line=False`` if no field holds a newline:
+    large files are then read by several tasks.
     """
     return csv_scan(spark, path, SOURCE_HEADERS, encoding=encoding, order_col=ORDER_COLUMN,
-                    file_col=FILE_COLUMN)
+                    file_col=FILE_COLUMN, multi_line=multi_line)
+
+
+def store_delivery(spark: SparkSession, path: str, stored: str, encoding: str = "cp1252",
+                   multi_line: bool = True) -> DataFrame:
+    """The raw extract of delivered CSV files, its records numbered from 1 in file order.
+
+    The parsed records are kept in the new folder ``stored``.
+    """
+    return number_records(spark, path, SOURCE_HEADERS, stored, encoding=encoding, order_col=ORDER_COLUMN,
+                          file_col=FILE_COLUMN, multi_line=multi_line)
 
 
 def clean_column(name: str, raw: Column) -> Column:
@@ -104,8 +125,9 @@ def load_audit(raw: DataFrame) -> DataFrame:
     clean = clean_fields(raw)
     per_event = clean.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("_records"),
-        F.min(F.struct(ORDER_COLUMN, "latitude", "longitude")).alias("_first"))
-    lat, lon = F.col("_first.latitude"), F.col("_first.longitude")
+        F.min_by("latitude", ORDER_COLUMN).alias("latitude"),
+        F.min_by("longitude", ORDER_COLUMN).alias("longitude"))
+    lat, lon = F.col("latitude"), F.col("longitude")
     return per_event.agg(
         F.coalesce(F.sum("_records"), F.lit(0)).cast("bigint").alias("rows_read"),
         (F.coalesce(F.sum("_records"), F.lit(0)) - F.count(F.lit(1))).cast("bigint")
@@ -130,12 +152,12 @@ def layer_null_comparison(raw: DataFrame) -> DataFrame:
     ``raw_missing`` counts raw rows whose value is missing; ``silver_unknown``
     counts cleaned events (first records) whose value is null or
     ``UNKNOWN``, or, for counts, whose kept raw value was missing or not a
-    number and so became 0. Raw and cleaned counts come from one scan.
+    number and so became 0. The flags of a record travel as bits of one
+    number, which keeps the grouping by event free of sorts.
     """
-    flags = [F.col(ORDER_COLUMN).cast("bigint").alias(ORDER_COLUMN)]
-    for name in SOURCE_COLUMNS:
-        text = F.col(name).cast("string")
-        value = null_missing(text, READ_MISSING_TOKENS)
+    flags = []
+    for bit, name in enumerate(SOURCE_COLUMNS):
+        value = null_missing(F.col(name).cast("string"), READ_MISSING_TOKENS)
         cleaned = clean_column(name, value)
         if name in COUNT_COLUMNS:
             unknown = coerce_double(value).isNull()
@@ -143,25 +165,20 @@ def layer_null_comparison(raw: DataFrame) -> DataFrame:
             unknown = cleaned.isNull() | (cleaned == F.lit(UNKNOWN))
         else:
             unknown = cleaned.isNull()
-        flags.append(is_missing(text, PROFILE_MISSING_TOKENS).alias(f"raw:{name}"))
-        flags.append(unknown.alias(f"silver:{name}"))
-    flags.append(truncate_text(normalize_unknown(null_missing(F.col("event_id").cast("string"))),
-                               TEXT_WIDTHS["event_id"]).alias("_id"))
-    flagged = raw.select(*flags)
-    per_event = flagged.groupBy("_id").agg(
-        *[F.sum(F.col(f"`raw:{c}`").cast("long")).alias(f"raw:{c}") for c in SOURCE_COLUMNS],
-        F.min(F.struct(ORDER_COLUMN, *[F.col(f"`silver:{c}`") for c in SOURCE_COLUMNS]))
-        .alias("_first"))
-    totals = per_event.agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        *[F.coalesce(F.sum(F.col(f"`raw:{c}`")), F.lit(0)).alias(f"raw:{c}") for c in SOURCE_COLUMNS],
-        *[F.count_if(F.col("_first")[f"silver:{c}"]).alias(f"silver:{c}") for c in SOURCE_COLUMNS])
-    rows = [F.struct(F.lit(c).alias("column_name"),
-                     F.col(f"`raw:{c}`").cast("bigint").alias("raw_missing"),
-                     F.col(f"`silver:{c}`").cast("bigint").alias("silver_unknown"),
-                     F.col("silver_rows").cast("bigint").alias("silver_rows"))
-            for c in SOURCE_COLUMNS]
-    return totals.select(F.inline(F.array(*rows)))
+        flags.append(F.when(unknown, F.lit(1 << bit)).otherwise(F.lit(0)).cast("bigint"))
+    event = clean_column("event_id", null_missing(F.col("event_id").cast("string"), READ_MISSING_TOKENS))
+    first = (raw.select(event.alias("_id"), F.col(ORDER_COLUMN).cast("bigint").alias(ORDER_COLUMN),
+                        reduce(add, flags).alias("_flags"))
+             .groupBy("_id").agg(F.min_by("_flags", ORDER_COLUMN).alias("_flags")))
+    silver = per_column(first, SOURCE_COLUMNS, {
+        "silver_unknown": lambda c: F.count_if(F.getbit("_flags", F.lit(SOURCE_COLUMNS.index(c))) == 1),
+        "silver_rows": lambda c: F.count(F.lit(1))})
+    missing = missing_counts(raw, SOURCE_COLUMNS,
+                             lambda c: is_missing(F.col(c).cast("string"), PROFILE_MISSING_TOKENS))
+    return missing.join(silver, "column_name").select(
+        "column_name", F.col("missing").cast("bigint").alias("raw_missing"),
+        F.col("silver_unknown").cast("bigint").alias("silver_unknown"),
+        F.col("silver_rows").cast("bigint").alias("silver_rows"))
 
 
 def merge_new_events(silver: DataFrame, raw: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -184,13 +201,17 @@ def write_silver(spark: SparkSession, raw: DataFrame, silver_path: str,
     """Run the cleaning job and overwrite the silver table at ``silver_path``.
 
     A full refresh: a rerun after a stop replaces the table, never appends.
-    Returns the load report (rows read, duplicates removed, rows loaded).
+    Returns the load report (rows read, duplicates removed, rows loaded), which
+    is also stored beside the table, in ``<silver_path>_load_report``.
     """
     tables.overwrite(raw_to_silver(raw, loaded_at), silver_path)
     rows_read = raw.count()
     rows_loaded = spark.read.parquet(silver_path).count()
-    return {"rows_read": rows_read, "duplicates_removed": rows_read - rows_loaded,
-            "rows_loaded": rows_loaded}
+    report = {"rows_read": rows_read, "duplicates_removed": rows_read - rows_loaded,
+              "rows_loaded": rows_loaded}
+    tables.overwrite(spark.createDataFrame([tuple(report.values())], list(report)),
+                     silver_path.rstrip("/") + "_load_report")
+    return report
 
 
 def merge_into_silver(spark: SparkSession, silver_path: str, raw: DataFrame,
@@ -219,7 +240,8 @@ def run_clean_fields(spark: SparkSession, folder: str) -> DataFrame:
 def run_raw_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the folder's extract into a silver table written to the shared work folder."""
     path = tables.shared_work_dir(spark) + "/silver"
-    write_silver(spark, tables.read_table(spark, folder, RAW_TABLE), path)
+    raw = spark.read.schema(extract_schema()).parquet(tables.table_path(folder, RAW_TABLE))
+    write_silver(spark, raw, path)
     return spark.read.parquet(path)
 
 

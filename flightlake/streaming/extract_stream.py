@@ -2,17 +2,17 @@
 
 A Structured Streaming file source watches a landing folder of delivered
 extract files (fixed all-text schema). Records are cleaned with the batch
-job's rules (JVM-side) and reduced to the earliest record per cleaned event
-id within the micro-batch (vectorised pandas per partition: once per input
-split, then again after a hash repartition by id). Spark's streaming
-deduplication then keeps an id only if no earlier batch loaded it; its state
-store remembers every loaded id.
+job's rules, and a streaming aggregation keeps the earliest record of each
+cleaned event id. A batch passes on only the ids that it is the first to see.
+The aggregation's state holds one record per loaded id, so a large history
+needs the RocksDB state store (``STATE_STORE``), which the ``stream`` command
+sets.
 
 Each micro-batch's new events are written as ``silver/batch_id=<n>``, their
 fatal events as ``fatal_feed/batch_id=<n>`` and the running events per year
-as ``yearly_counts/batch_id=<n>``, each an overwrite of that batch's folder. With the checkpointed source offsets and state, a batch
-replayed after a failure writes the same rows to the same folders: every
-event is loaded once. Work per micro-batch is proportional to the batch,
+as ``yearly_counts/batch_id=<n>``, each an overwrite of that batch's folder.
+With the checkpointed source offsets and state, a batch replayed after a
+failure writes the same rows to the same folders: every event is loaded once. Work per micro-batch is proportional to the batch,
 whatever has been loaded before. Files must arrive in delivery order, so an
 id's first record is never in a later batch than its other versions.
 """
@@ -21,29 +21,22 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from flightlake.plans.cleaning import clean_fields, to_silver
+from flightlake.plans.cleaning import clean_fields, extract_schema, to_silver
 from flightlake.plans.reports import fatal_rows
-from flightlake.plans.schema import CLEAN_SCHEMA, FILE_COLUMN, ORDER_COLUMN, SILVER_SCHEMA, SOURCE_COLUMNS
+from flightlake.plans.schema import CLEAN_SCHEMA, ORDER_COLUMN, SILVER_SCHEMA
 from flightlake.sources import tables
-from flightlake.sources.extract import text_schema
 
-FIRSTS_SCHEMA = "event_id string, record_no long, payload string"
-PAYLOAD_SCHEMA = StructType([f for f in CLEAN_SCHEMA.fields if f.name != "event_id"])
-
-
-def extract_file_schema() -> StructType:
-    """Schema of a delivered extract file: position, file name, 31 text columns."""
-    text = text_schema([FILE_COLUMN, *SOURCE_COLUMNS])
-    return StructType([StructField(ORDER_COLUMN, LongType(), True), *text.fields])
+#: Session settings that keep the loaded ids on the executors' disks instead of in their memory.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 @dataclass
@@ -69,53 +62,26 @@ class StreamPaths:
         return os.path.join(self.root, "_checkpoint")
 
 
-def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.reset_index(drop=True)
-    return rows.loc[rows.groupby("event_id", sort=False)[ORDER_COLUMN].idxmin()]
-
-
-def earliest_per_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep each id's record with the smallest position among one partition's rows.
-
-    Arrow batches are folded one at a time into the earliest rows seen so
-    far, so memory follows the number of distinct ids, not of records (all
-    records whose id was missing share one id).
-    """
-    kept = None
-    for batch in batches:
-        if len(batch):
-            reduced = _earliest(batch)
-            kept = reduced if kept is None else _earliest(pd.concat([kept, reduced]))
-    if kept is not None:
-        yield kept
-
-
 def first_records_stream(source: DataFrame) -> DataFrame:
-    """Streaming first records per cleaned event id, as (event_id, record_no, payload).
-
-    Within a micro-batch, each input split first keeps its earliest record
-    per id (so a hot id crosses the shuffle once per split), then the rows
-    are hash-partitioned by id and reduced again, leaving one row per id.
-    Across micro-batches, Spark's deduplication state store drops ids loaded
-    by an earlier batch. Python runs once per partition on Arrow batches;
-    the per-id state lives in the JVM state store.
+    """Streaming first records (cleaned columns) of the event ids that no earlier batch held.
+
+    All records of a micro-batch carry its start time, which a replay keeps.
+    An id is new if the times of its first and last batch are the same.
     """
-    clean = clean_fields(source)
-    keyed = clean.select("event_id", ORDER_COLUMN,
-                         F.to_json(F.struct(*PAYLOAD_SCHEMA.fieldNames())).alias("payload"))
-    per_split = keyed.mapInPandas(earliest_per_id, FIRSTS_SCHEMA)
-    per_batch = per_split.repartition("event_id").mapInPandas(earliest_per_id, FIRSTS_SCHEMA)
-    return per_batch.dropDuplicates(["event_id"])
+    clean = clean_fields(source).withColumn("_batch_time", F.current_timestamp())
+    values = [c for c in CLEAN_SCHEMA.fieldNames() if c not in ("event_id", ORDER_COLUMN)]
+    per_id = clean.groupBy("event_id").agg(
+        F.min(F.struct(ORDER_COLUMN, *values)).alias("_first"),
+        F.min("_batch_time").alias("_first_time"), F.max("_batch_time").alias("_last_time"))
+    return per_id.where(F.col("_first_time") == F.col("_last_time")).select("event_id", "_first.*")
 
 
 def load_batch(firsts: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     """Write one micro-batch of new first records to silver and the fatal feed."""
     spark = firsts.sparkSession
     stamp = _dt.datetime.now().replace(microsecond=0)
-    records = (firsts.select("event_id", F.from_json("payload", PAYLOAD_SCHEMA).alias("r"))
-               .select("event_id", "r.*"))
     batch_silver = os.path.join(paths.silver, f"batch_id={batch_id}")
-    tables.overwrite(to_silver(records, stamp), batch_silver)
+    tables.overwrite(to_silver(firsts, stamp), batch_silver)
     new_rows = spark.read.parquet(batch_silver)
     tables.overwrite(fatal_rows(new_rows), os.path.join(paths.feed, f"batch_id={batch_id}"))
     update_yearly_counts(new_rows, batch_id, paths)
@@ -127,20 +93,18 @@ YEARLY_SCHEMA = "year int, events bigint"
 def update_yearly_counts(new_rows: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     """Add a batch's new events to the running per-year counts.
 
-    The counts after batch ``n`` are the latest earlier snapshot plus this
-    batch's events per year (a late event adds to its own, past year); the
-    result is written as snapshot ``n``. A replayed batch rebuilds the same
-    snapshot from the same earlier one. Each snapshot holds one row per year.
+    The counts after batch ``n`` are snapshot ``n - 1`` plus this batch's
+    events per year (a late event adds to its own, past year); the result is
+    written as snapshot ``n``. Batch ``n`` starts once the one before is
+    complete, so a replay rebuilds the same snapshot from the same earlier
+    one. Each snapshot holds one row per year.
     """
     spark = new_rows.sparkSession
     delta = (new_rows.where(F.col("event_date").isNotNull())
              .groupBy(F.year("event_date").alias("year")).agg(F.count(F.lit(1)).alias("events")))
-    if tables.exists(spark, paths.yearly):
-        # a batch that died while writing leaves a folder without data to infer a schema from
-        stored = spark.read.schema(f"{YEARLY_SCHEMA}, batch_id bigint").parquet(paths.yearly)
-        earlier = stored.where(F.col("batch_id") < F.lit(batch_id))
-        latest = earlier.agg(F.max("batch_id")).scalar()
-        previous = earlier.where(F.col("batch_id") == latest).select("year", "events")
+    before = os.path.join(paths.yearly, f"batch_id={batch_id - 1}")
+    if tables.exists(spark, before):
+        previous = spark.read.schema(YEARLY_SCHEMA).parquet(before)
     else:
         previous = spark.createDataFrame([], YEARLY_SCHEMA)
     running = (previous.unionByName(delta).groupBy("year")
@@ -157,10 +121,10 @@ def start_extract_stream(spark: SparkSession, landing: str, paths: StreamPaths,
     has arrived and stops (a scheduled run); otherwise the query keeps
     polling. Restarting with the same ``paths`` resumes from the checkpoint.
     """
-    source = (spark.readStream.schema(extract_file_schema())
+    source = (spark.readStream.schema(extract_schema())
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
-    writer = (first_records_stream(source).writeStream
+    writer = (first_records_stream(source).writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: load_batch(df, bid, paths))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

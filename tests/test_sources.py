@@ -37,6 +37,30 @@ def test_cp1252_quotes_newlines_and_file_order(spark):
     assert len({r.record_no for r in rows}) == 4
 
 
+def test_records_are_numbered_over_all_files_whole_or_split(spark, tmp_path):
+    from flightlake.sources.extract import number_records
+
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    # made-up delivery of three files, the second long enough for several splits
+    sizes, at = [3, 4000, 2], 0
+    for number, size in enumerate(sizes):
+        lines = [f"E{k},Maker {k},Town".encode() for k in range(at + 1, at + size + 1)]
+        _write(str(folder), f"extract_{number}.csv", [b"Event.Id,Make,Location", *lines])
+        at += size
+    headers = dict(zip(["Event.Id", "Make", "Location"], COLUMNS))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for multi_line in (True, False):
+            numbered = number_records(spark, str(folder), headers, str(tmp_path / f"stored-{multi_line}"), multi_line=multi_line)
+            assert sorted((r.record_no, r.event_id) for r in numbered.collect()) == [(k, f"E{k}") for k in range(1, at + 1)]
+            scanned = csv_scan(spark, str(folder), headers, multi_line=multi_line)
+            assert [r.event_id for r in scanned.orderBy("record_no").collect()] == [f"E{k}" for k in range(1, at + 1)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_delivery_headers_are_checked_and_renamed(spark):
     from flightlake.plans.cleaning import raw_to_silver, read_delivery
     from flightlake.plans.schema import SOURCE_HEADERS

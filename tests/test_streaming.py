@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from flightlake.plans.cleaning import clean_fields
 from flightlake.plans.schema import SOURCE_COLUMNS
 from flightlake.streaming.extract_stream import (
     StreamPaths, fatal_feed, load_batch, loaded_silver, start_extract_stream, update_yearly_counts,
@@ -49,30 +50,42 @@ def test_later_versions_and_restarts_load_each_event_once(spark):
 
 def test_replayed_batch_overwrites_its_own_output(spark):
     paths = StreamPaths(os.path.join(tempfile.mkdtemp(prefix="replay-"), "out"))
-    payload = F.to_json(F.struct(F.lit(7).cast("long").alias("record_no"),
-                                 F.lit(3).alias("total_fatal_injuries")))
-    firsts = spark.range(1).select(F.lit("Z").alias("event_id"), F.lit(7).cast("long").alias("record_no"),
-                                   payload.alias("payload"))
+    values = {"event_id": "Z", "total_fatal_injuries": "3"}
+    raw = spark.range(1).select(F.lit(7).alias("record_no"),
+                                *[F.lit(values.get(c)).cast("string").alias(c) for c in SOURCE_COLUMNS])
+    firsts = clean_fields(raw)
     load_batch(firsts, 4, paths)
     load_batch(firsts, 4, paths)  # the same batch written again after a failure
     assert [r.event_id for r in loaded_silver(spark, paths).collect()] == ["Z"]
     assert [r.deaths for r in fatal_feed(spark, paths).collect()] == [3]
 
 
-def test_earliest_per_id_folds_batches():
-    import pandas as pd
-
-    from flightlake.streaming.extract_stream import earliest_per_id
-
-    batches = [
-        pd.DataFrame({"event_id": ["UNKNOWN", "A", "UNKNOWN"], "record_no": [9, 4, 3], "payload": ["u9", "a4", "u3"]}),
-        pd.DataFrame({"event_id": [], "record_no": [], "payload": []}),
-        pd.DataFrame({"event_id": ["A", "UNKNOWN", "B"], "record_no": [2, 5, 7], "payload": ["a2", "u5", "b7"]}),
-        pd.DataFrame({"event_id": ["A"], "record_no": [2], "payload": ["a2"]}),  # an exact copy
-    ]
-    out = pd.concat(list(earliest_per_id(iter(batches))))
-    assert dict(zip(out["event_id"], out["payload"])) == {"UNKNOWN": "u3", "A": "a2", "B": "b7"}
-    assert len(out) == 3
+def test_earliest_record_wins_across_files_of_a_batch(spark, tmp_path):
+    """Missing ids share one event; an exact copy and an earlier version arrive in one batch."""
+    landing, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "out"))
+    _deliver(spark, landing, "extract_1", [(9, None, "2001-01-01", "1"), (4, "A", "2001-01-02", "4"),
+                                           (3, None, "2001-01-03", "3")])
+    _deliver(spark, landing, "extract_2", [(2, "A", "2001-01-04", "2"), (5, None, None, "5"),
+                                           (7, "B", None, "7"), (2, "A", "2001-01-04", "2")])
+    start_extract_stream(spark, landing, paths).awaitTermination()
+    rows = loaded_silver(spark, paths).collect()
+    assert sorted((r.event_id, r.source_row, r.total_fatal_injuries) for r in rows) == [
+        ("A", 2, 2), ("B", 7, 7), ("UNKNOWN", 3, 3)]
+
+
+def test_batch_rebuilt_after_a_crash_while_writing(spark, tmp_path):
+    """The last batch's progress and part of its output are lost; a restart gives the same rows."""
+    landing, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "out"))
+    for number, rows in enumerate([[(1, "A", "2001-01-05", "0")], [(2, "A", "2001-01-05", "5"), (3, "B", "2002-03-04", "2")]]):
+        _deliver(spark, landing, f"extract_{number}", rows)
+        start_extract_stream(spark, landing, paths).awaitTermination()
+        (tmp_path / "out" / "_checkpoint" / "commits" / str(number)).unlink()
+        (tmp_path / "out" / "_checkpoint" / "commits" / f".{number}.crc").unlink(missing_ok=True)
+        for part in (tmp_path / "out" / "yearly_counts" / f"batch_id={number}").glob("*.parquet"):
+            part.unlink()
+        start_extract_stream(spark, landing, paths).awaitTermination()
+    assert sorted((r.event_id, r.source_row) for r in loaded_silver(spark, paths).collect()) == [("A", 1), ("B", 3)]
+    assert {r.year: r.events for r in yearly_counts(spark, paths).collect()} == {2001: 1, 2002: 1}
 
 
 def test_counts_survive_a_folder_without_data(spark, tmp_path):
