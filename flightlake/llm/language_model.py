@@ -111,7 +111,8 @@ def contexts_of(classes: np.ndarray) -> np.ndarray:
 
 
 def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(at, column, size) for column in rows.T], axis=1)
+    columns = np.ascontiguousarray(rows.T, np.float64)
+    return np.stack([np.bincount(at, column, size) for column in columns], axis=1)
 
 
 class _Trainer:
@@ -126,19 +127,24 @@ class _Trainer:
 
     def learn(self, before: np.ndarray, classes: np.ndarray) -> None:
         m = self.model
-        vectors = m.inputs[before]
-        context = np.einsum("ncw,cw->nw", vectors, m.distances)
+        context = m.contexts(before)
         noise = self.random.choice(CLASSES, NOISE, p=self.noise)
         targets = m.outputs[classes]
         logits = (context * targets).sum(axis=1) + m.biases[classes, 0] - self.log_noise[classes]
         pull = 1 / (1 + np.exp(np.clip(logits, -30, 30)))
-        against = context @ m.outputs[noise].T + m.biases[noise, 0] - self.log_noise[noise]
-        push = 1 / (1 + np.exp(-np.clip(against, -30, 30)))
+        push = context @ m.outputs[noise].T
+        push += m.biases[noise, 0] - self.log_noise[noise]
+        np.clip(push, -30, 30, out=push)
+        np.exp(np.negative(push, out=push), out=push)
+        np.reciprocal(np.add(push, 1, out=push), out=push)
         to_context = pull[:, None] * targets - push @ m.outputs[noise]
         outputs = _summed(pull[:, None] * context, classes, CLASSES) - _summed(push.T @ context, noise, CLASSES)
         biases = np.bincount(classes, pull, CLASSES) - np.bincount(noise, push.sum(axis=0), CLASSES)
-        inputs = sum(_summed(to_context * m.distances[c], before[:, c], CLASSES + 1) for c in range(CONTEXT))
-        distances = np.einsum("ncw,nw->cw", vectors, to_context)
+        # one sum for each distance and class; both gradients of the context follow from these
+        places = (before + np.arange(CONTEXT) * (CLASSES + 1)).T.ravel()
+        sums = _summed(np.tile(to_context, (CONTEXT, 1)), places, CONTEXT * (CLASSES + 1)).reshape(CONTEXT, CLASSES + 1, WIDTH)
+        inputs = np.einsum("ckw,cw->kw", sums, m.distances)
+        distances = np.einsum("ckw,kw->cw", sums, m.inputs)
         for part, square, gradient in zip(m.parts(), self.squares, (inputs, outputs, distances, biases[:, None]), strict=True):
             gradient = (gradient / len(classes)).astype(np.float32)
             square += gradient * gradient
