@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -74,30 +74,65 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def create_layer(spark: SparkSession, database: str, layer_tables: Mapping[str, tuple[StructType, str]],
-                 defaults: Mapping[str, str] | None = None, location: str | None = None) -> None:
+                 defaults: Mapping[str, str] | None = None, location: str | None = None,
+                 comments: Mapping[str, str] | None = None) -> None:
     """Create the namespace if absent and point each of its tables at its data.
 
-    ``layer_tables`` maps a table name to its schema and folder. A table
-    that does not exist yet is created over its folder, with column
-    ``defaults`` (SQL literals) for inserts that omit those columns; an
-    existing table is re-pointed at the (new) folder and its cached file
-    listing refreshed, so readers of the name switch to the new data. A new
-    namespace is placed at ``location`` when given (otherwise in the session's
-    warehouse folder).
+    ``layer_tables`` maps a table name to its schema and folder. Inserts that
+    omit a column take its ``defaults`` (SQL literals). ``comments`` describes
+    tables and columns by name. A new namespace is placed at ``location`` when given
+    (otherwise in the session's warehouse folder).
     """
     create_namespace(spark, database, location)
-    defaults = defaults or {}
-    for name, (schema, path) in layer_tables.items():
-        qualified = f"{database}.{name}"
-        if spark.catalog.tableExists(qualified):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quote(path)}")
-            spark.sql(f"REFRESH TABLE {qualified}")
-            continue
-        cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}"
-            + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
-            for f in schema.fields)
-        spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION {_quote(path)}")
+    point_tables(spark, {f"{database}.{name}": target for name, target in layer_tables.items()}, defaults, comments)
+
+
+def point_tables(spark: SparkSession, targets: Mapping[str, tuple[StructType, str]],
+                 defaults: Mapping[str, str] | None = None, comments: Mapping[str, str] | None = None) -> None:
+    """Make each catalog table read its folder; if one fails, all read their old folders again.
+
+    A table whose columns stay the same keeps its definition and only changes
+    its folder. One with other columns or types is defined anew. The data is never touched.
+    """
+    before: dict[str, tuple[StructType, str] | None] = {}
+    try:
+        for name, (schema, path) in targets.items():
+            before[name] = _definition(spark, name) if spark.catalog.tableExists(name) else None
+            _point_table(spark, name, schema, path, defaults or {}, comments or {})
+    except Exception:
+        for name, old in before.items():
+            if old:
+                _point_table(spark, name, *old, defaults or {}, comments or {})
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+        raise
+
+
+def _definition(spark: SparkSession, name: str) -> tuple[StructType, str]:
+    columns = StructType()
+    for column in spark.catalog.listColumns(name):
+        columns = columns.add(column.name, DataType.fromDDL(column.dataType))
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return columns, details.first()["data_type"]
+
+
+def _point_table(spark: SparkSession, name: str, schema: StructType, path: str,
+                 defaults: Mapping[str, str], comments: Mapping[str, str]) -> None:
+    if spark.catalog.tableExists(name):
+        columns = [(f.name, f.dataType) for f in _definition(spark, name)[0].fields]
+        if columns == [(f.name, f.dataType) for f in schema.fields]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(path)}")
+            spark.sql(f"REFRESH TABLE {name}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}"
+        + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
+        + (f" COMMENT {_quote(comments[f.name])}" if f.name in comments else "")
+        for f in schema.fields)
+    about = comments.get(name.rsplit(".", 1)[-1])
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quote(path)}"
+              + (f" COMMENT {_quote(about)}" if about else ""))
 
 
 def create_namespace(spark: SparkSession, database: str, location: str | None = None) -> None:

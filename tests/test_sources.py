@@ -102,3 +102,20 @@ def test_layer_tables_take_defaults_and_overwrites(spark):
     assert [tuple(r) for r in spark.table("scratch_layer.t").collect()] == [(1, 0)]
     insert_overwrite(spark.createDataFrame([(3, 2), (4, 5)], "id long, deaths int"), "scratch_layer.t")
     assert sorted(tuple(r) for r in spark.table("scratch_layer.t").collect()) == [(3, 2), (4, 5)]
+
+
+def test_failed_change_of_folders_restores_the_old_tables(spark, tmp_path):
+    from flightlake.sources.tables import create_layer, point_tables
+
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    spark.createDataFrame([(1,)], "id int").write.parquet(old)
+    spark.createDataFrame([(2,)], "id long").write.parquet(new)
+    schemas = {path: spark.read.parquet(path).schema for path in (old, new)}
+    create_layer(spark, "moved_layer", {"t": (schemas[old], old)}, comments={"t": "A table.", "id": "A number."})
+    assert spark.catalog.listColumns("moved_layer.t")[0].description == "A number."
+    with pytest.raises(Exception):
+        point_tables(spark, {"moved_layer.t": (schemas[new], new), "no_such_layer.u": (schemas[new], new)})
+    assert [tuple(r) for r in spark.table("moved_layer.t").collect()] == [(1,)]
+    point_tables(spark, {"moved_layer.t": (schemas[new], new)})
+    assert spark.table("moved_layer.t").dtypes == [("id", "bigint")]
+    assert [tuple(r) for r in spark.table("moved_layer.t").collect()] == [(2,)]
