@@ -31,9 +31,10 @@ COMMON_WORDS = 50_000
 #: Words of context, and numbers in a word vector.
 CONTEXT = 6
 WIDTH = 16
-#: Noise words a batch shares, tokens in a batch, and step size.
+#: Noise words a batch shares, tokens in a batch, consecutive tokens among them, and step size.
 NOISE = 128
 BATCH = 2048
+PIECE = 128
 STEP = 0.1
 #: Tokens gathered before scoring, and tokens in one matrix product, whose result should fit a cache.
 SCORED_AT_ONCE = 8192
@@ -89,12 +90,12 @@ class LogBilinear:
     def parts(self) -> list[np.ndarray]:
         return [self.inputs, self.outputs, self.distances, self.biases]
 
-    def contexts(self, before: np.ndarray) -> np.ndarray:
-        return np.einsum("ncw,cw->nw", self.inputs[before], self.distances)
+    def contexts(self, vectors: np.ndarray) -> np.ndarray:
+        """Context of each token from the vectors of a run of tokens, for all but the first ``CONTEXT``."""
+        return sum(near * weight for near, weight in zip(_before(vectors), self.distances, strict=True))
 
-    def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural logarithms, normalised over all classes."""
-        context = self.contexts(before)
         products = context @ self.outputs.T
         own = products[np.arange(len(classes)), classes] + self.biases[classes, 0]
         largest = max(float(products.max()) - 60, 0.0)  # keeps the exponentials finite
@@ -104,10 +105,15 @@ class LogBilinear:
         return own - largest - np.log(products @ np.exp(self.biases[:, 0]))
 
 
-def contexts_of(classes: np.ndarray) -> np.ndarray:
-    """For each token the classes of the words before it, nearest first."""
-    padded = np.concatenate([np.full(CONTEXT, CLASSES), classes])
-    return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[: len(classes), ::-1]
+def _before(runs: np.ndarray) -> list[np.ndarray]:
+    """Views of runs (..., token, vector), moved by one to ``CONTEXT`` tokens, nearest first."""
+    return [runs[..., CONTEXT - k : runs.shape[-2] - k, :] for k in range(1, CONTEXT + 1)]
+
+
+def run_of(texts: list[np.ndarray]) -> np.ndarray:
+    """The classes of all texts in one run; before each text stand ``CONTEXT`` blanks."""
+    blanks = np.full(CONTEXT, CLASSES)
+    return np.concatenate([part for classes in texts for part in (blanks, classes)])
 
 
 def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -125,26 +131,32 @@ class _Trainer:
         self.random = np.random.default_rng(13)
         self.squares = [np.full_like(part, 1e-3) for part in self.model.parts()]
 
-    def learn(self, before: np.ndarray, classes: np.ndarray) -> None:
+    def learn(self, runs: np.ndarray) -> None:
+        """One step on runs of equal length, whose first ``CONTEXT`` tokens are context only."""
         m = self.model
-        context = m.contexts(before)
+        vectors = m.inputs[runs]
+        said = runs[:, CONTEXT:]
+        real = said < CLASSES
+        classes, context = said[real], m.contexts(vectors)[real]
         noise = self.random.choice(CLASSES, NOISE, p=self.noise)
         targets = m.outputs[classes]
         logits = (context * targets).sum(axis=1) + m.biases[classes, 0] - self.log_noise[classes]
         pull = 1 / (1 + np.exp(np.clip(logits, -30, 30)))
-        push = context @ m.outputs[noise].T
-        push += m.biases[noise, 0] - self.log_noise[noise]
-        np.clip(push, -30, 30, out=push)
-        np.exp(np.negative(push, out=push), out=push)
-        np.reciprocal(np.add(push, 1, out=push), out=push)
+        push = context @ -m.outputs[noise].T
+        push += self.log_noise[noise] - m.biases[noise, 0]
+        np.exp(np.minimum(push, 30, out=push), out=push)
+        push += 1
+        np.divide(1, push, out=push)
         to_context = pull[:, None] * targets - push @ m.outputs[noise]
         outputs = _summed(pull[:, None] * context, classes, CLASSES) - _summed(push.T @ context, noise, CLASSES)
         biases = np.bincount(classes, pull, CLASSES) - np.bincount(noise, push.sum(axis=0), CLASSES)
-        # one sum for each distance and class; both gradients of the context follow from these
-        places = (before + np.arange(CONTEXT) * (CLASSES + 1)).T.ravel()
-        sums = _summed(np.tile(to_context, (CONTEXT, 1)), places, CONTEXT * (CLASSES + 1)).reshape(CONTEXT, CLASSES + 1, WIDTH)
-        inputs = np.einsum("ckw,cw->kw", sums, m.distances)
-        distances = np.einsum("ckw,kw->cw", sums, m.inputs)
+        to_contexts = np.zeros((*said.shape, WIDTH), np.float32)
+        to_contexts[real] = to_context
+        distances = np.stack([np.einsum("rtw,rtw->w", to_contexts, near) for near in _before(vectors)])
+        to_vectors = np.zeros_like(vectors)
+        for near, weight in zip(_before(to_vectors), m.distances, strict=True):
+            near += to_contexts * weight
+        inputs = _summed(to_vectors.reshape(-1, WIDTH), runs.ravel(), CLASSES + 1)
         for part, square, gradient in zip(m.parts(), self.squares, (inputs, outputs, distances, biases[:, None]), strict=True):
             gradient = (gradient / len(classes)).astype(np.float32)
             square += gradient * gradient
@@ -160,7 +172,7 @@ def _trained_parts(vocabulary: Vocabulary):
         for batch in batches:
             for text in batch["text"]:
                 classes = vocabulary.classes(vocabulary.rank(text.as_py())[1])
-                waiting.append((contexts_of(classes), classes))
+                waiting.append(classes)
                 held += len(classes)
                 seen += len(classes)
                 if held >= 16 * BATCH:
@@ -176,12 +188,14 @@ def _trained_parts(vocabulary: Vocabulary):
     return of_partition
 
 
-def _learn_all(trainer: _Trainer, texts: list[tuple[np.ndarray, np.ndarray]]) -> None:
-    before, classes = (np.concatenate(part) for part in zip(*texts, strict=True))
-    order = trainer.random.permutation(len(classes))
-    for at in range(0, len(order), BATCH):
-        batch = order[at : at + BATCH]
-        trainer.learn(before[batch], classes[batch])
+def _learn_all(trainer: _Trainer, texts: list[np.ndarray]) -> None:
+    """Learn from all tokens once, in batches of pieces from all over the texts."""
+    run = run_of(texts)
+    run = np.append(run, np.full(-(len(run) - CONTEXT) % PIECE, CLASSES))
+    pieces = np.lib.stride_tricks.sliding_window_view(run, CONTEXT + PIECE)[::PIECE]
+    order = trainer.random.permutation(len(pieces))
+    for at in range(0, len(order), BATCH // PIECE):
+        trainer.learn(pieces[order[at : at + BATCH // PIECE]])
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
@@ -244,9 +258,10 @@ def _scores(vocabulary: Vocabulary, model: LogBilinear):
         sizes = np.array([len(ranks) for _, ranks in group])
         ranks = np.concatenate([ranks for _, ranks in group])
         classes = vocabulary.classes(ranks)
-        before = np.concatenate([contexts_of(vocabulary.classes(r)) for _, r in group])
+        run = run_of([vocabulary.classes(r) for _, r in group])
+        contexts = model.contexts(model.inputs[run])[run[CONTEXT:] < CLASSES]
         steps = [slice(k, k + PRODUCT_ROWS) for k in range(0, len(classes), PRODUCT_ROWS)]
-        logs = np.concatenate([model.log_probabilities(before[k], classes[k]) for k in steps]).astype(np.float64)
+        logs = np.concatenate([model.log_probabilities(contexts[k], classes[k]) for k in steps]).astype(np.float64)
         travelled = ranks < len(vocabulary.ranks)
         own = np.where(travelled, np.log(vocabulary.by_rank[ranks] + 0.5), 0.0)
         starts = np.cumsum(sizes) - sizes

@@ -94,8 +94,8 @@ def test_likelihoods_are_normalised_and_beat_independent_words(spark):
     assert (empty.n_tokens, empty.n_known, empty.train_tokens) == (1, 1, total) and empty.base_score == pytest.approx(base)
     vocabulary = language_model.Vocabulary(dict(counts), total, kinds)
     model = language_model.LogBilinear.start(vocabulary.class_counts)
-    before = np.full((language_model.CLASSES, language_model.CONTEXT), 2)
-    assert np.exp(model.log_probabilities(before, np.arange(language_model.CLASSES))).sum() == pytest.approx(1, abs=1e-4)
+    context = model.contexts(model.inputs[np.full(language_model.CONTEXT + 1, 2)]).repeat(language_model.CLASSES, axis=0)
+    assert np.exp(model.log_probabilities(context, np.arange(language_model.CLASSES))).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_quality_on_held_out_documents(spark):
