@@ -1,10 +1,14 @@
 """Benchmark questions in a corpus, also when their numbers, names or units were changed.
 
-Texts become templates: a number, a capitalised word or the unit after a number turns into a
-placeholder of its type where a plain word follows it, so that every window keeps some
-wording. Windows of five template words are matched between texts and questions. For each
-place where they line up, the words behind the placeholders must correspond one way
-throughout: a question with "Anna" for "Bob" matches, one that mixes them up does not.
+Texts become templates: a number, a name or the unit after a number turns into a placeholder of
+its type. "1,250" is one number, and capitalised words in a row are one name. Windows of five
+template words are matched between texts and questions. For each place where they line up, the
+words behind the placeholders must correspond one way throughout: a question with "Anna" for
+"Bob" matches, one that mixes them up does not.
+
+Every text is read twice, as written and in lower case. The second reading knows no names and
+finds copies in any letter case. Windows of placeholders alone fit any list of numbers or names,
+so they match only by their words, and count only for questions that have no other windows.
 
 All of it is DataFrame expressions. A text or question of fewer words is one window; those
 without words match nothing. Rows with equal texts are judged once.
@@ -12,7 +16,7 @@ without words match nothing. Rows with equal texts are judged once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 5
@@ -28,43 +32,62 @@ UNITS = (
 )
 
 
-def _plain(word: Column) -> Column:
-    """Neither a number nor capitalised. Digits sort before all letters."""
-    return (word >= ":") & (F.lower(word) == word)
+#: A number with its separators, a name of one or more words or initials, or another word.
+#: Quantifiers are possessive, so that long runs need no stack.
+_NAME_WORD = r"\p{Lu}[\p{L}\p{N}]*+"
+WORDS = (
+    r"[0-9][\p{L}\p{N}]*+(?:[.,][0-9][\p{L}\p{N}]*+)*+"
+    rf"|{_NAME_WORD}(?:(?:[\s'’-]++|(?<=(?<![\p{{L}}\p{{N}}])\p{{Lu}})\.\s*+){_NAME_WORD})*+"
+    r"|[\p{L}\p{N}]++"
+)
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Adds ``words`` (in lower case) and ``template``. Each array is a column of its own before
-    a lambda reads it by position, so that it is made once a row."""
-    split = texts.withColumn("written", F.filter(F.split("text", r"[^\p{L}\p{N}]+"), lambda w: w != "")).where(F.size("written") > 0)
+    """Two rows a text, as written and ``lowered``, with ``words`` and ``template``. Upper case comes
+    first in lowering, as it writes "ß" as "SS". Each array is a column of its own before a lambda
+    reads it by position, so that it is made once a row."""
+    kept = [c for c in texts.columns if c != "text"]
+    readings = texts.select(*kept, F.posexplode(F.array("text", F.lower(F.upper("text")))).alias("lowered", "read"))
+    split = readings.select(*kept, "lowered", F.regexp_extract_all("read", F.lit(WORDS), F.lit(0)).alias("words")).where(F.size("words") > 0)
 
     def slot(word: Column, at: Column) -> Column:
-        following = F.get("written", at + 1)
-        unit = word.isin(*UNITS) & (F.get("written", at - 1) < ":")
-        kind = F.when(word < ":", "<number>").otherwise("<name>")
-        return (
-            F.when(unit, "<unit>")
-            .when(_plain(word), word)
-            .when(following.isNull() | _plain(following), kind)
-            .otherwise(F.lower(word))
-        )
+        # digits sort before all letters, and so do the placeholders
+        unit = word.isin(*UNITS) & (F.get("words", at - 1) < ":")
+        return F.when(word < ":", "#number").when(F.lower(word) != word, "#name").when(unit, "#unit").otherwise(word)
 
-    return split.withColumn("template", F.transform("written", slot)).withColumn("words", F.transform("written", F.lower)).drop("written", "text")
+    return split.withColumn("template", F.transform("words", slot))
 
 
 def _starts() -> Column:
     return F.sequence(F.lit(1), F.greatest(F.size("template") - (WINDOW_WORDS - 1), F.lit(1)))
 
 
+def _has_wording(start: Column) -> Column:
+    return F.array_max(F.slice("template", start, WINDOW_WORDS)) >= ":"
+
+
+def _said(start: Column) -> Column:
+    return F.transform(F.slice("words", start, WINDOW_WORDS), F.lower)
+
+
 def _window_hash(start: Column) -> Column:
-    return F.xxhash64(F.slice("template", start, WINDOW_WORDS))
+    return F.xxhash64("lowered", F.when(_has_wording(start), F.slice("template", start, WINDOW_WORDS)).otherwise(_said(start)))
 
 
 def _aligned(texts: DataFrame) -> DataFrame:
-    """A row for each window: its hash, start and words."""
-    window = F.transform(_starts(), lambda at: F.struct(at.alias("at"), _window_hash(at).alias("window"), F.slice("words", at, WINDOW_WORDS).alias("said")))
+    """A row for each window of each reading: its hash, start, words and whether it has wording."""
+    window = F.transform(
+        _starts(),
+        lambda at: F.struct(at.alias("at"), _window_hash(at).alias("window"), _said(at).alias("said"), _has_wording(at).alias("worded")),
+    )
     kept = [c for c in texts.columns if c != "text"]
-    return _templates(texts).select(*kept, F.explode(window).alias("w")).select(*kept, "w.*")
+    return _templates(texts).select(*kept, "lowered", F.explode(window).alias("w")).select(*kept, "lowered", "w.*")
+
+
+def _telling(questions: DataFrame) -> DataFrame:
+    """The windows that count for each question: those with wording, or all if none has any."""
+    any_worded = F.max("worded").over(Window.partitionBy("item_id", "lowered"))
+    return questions.withColumn("any_worded", any_worded).where(F.col("worded") == F.col("any_worded")).drop("worded", "any_worded")
 
 
 def with_text_key(docs: DataFrame) -> DataFrame:
@@ -77,18 +100,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has item_id and text. ``share`` is the part of the question's windows found.
     """
-    questions = _aligned(benchmark.select("item_id", "text").dropna().distinct()).checkpoint()
+    questions = _telling(_aligned(benchmark.select("item_id", "text").dropna().distinct())).checkpoint()
     wanted = questions.select("window").distinct()
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     texts = with_text_key(docs.select("text").dropna())
     hits = _templates(texts).select("text_key", F.explode(F.transform(_starts(), _window_hash)).alias("window"))
     suspects = hits.join(wanted, "window", "left_semi").select("text_key").distinct()
-    suspected = _aligned(texts.join(suspects, "text_key", "left_semi").dropDuplicates(["text_key"]))
+    suspected = _aligned(texts.join(suspects, "text_key", "left_semi").dropDuplicates(["text_key"])).drop("lowered", "worded")
 
     lined_up = suspected.join(questions.withColumnsRenamed({"at": "asked_at", "said": "asked"}), "window")
-    place = ["text_key", "item_id", "shift"]
-    pairs = lined_up.select("text_key", "item_id", (F.col("at") - F.col("asked_at")).alias("shift"), "asked_at", F.explode(F.arrays_zip("asked", "said")).alias("pair"))
+    place = ["text_key", "item_id", "lowered", "shift"]
+    pairs = lined_up.select("text_key", "item_id", "lowered", (F.col("at") - F.col("asked_at")).alias("shift"), "asked_at", F.explode(F.arrays_zip("asked", "said")).alias("pair"))
     # the words of one place correspond if no asked word stands for two said words, nor the reverse
     places = pairs.groupBy(*place).agg(
         F.collect_set("asked_at").alias("found"), F.collect_set("pair").alias("pairs")
@@ -96,10 +119,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     consistent = places.where(
         (F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.said")) == F.size("pairs"))
     )
-    sizes = questions.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    held = consistent.groupBy("text_key", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("held"))
-    share = F.col("held") / F.col("windows")
-    return held.join(sizes, "item_id").select("text_key", "item_id", share.alias("share")).where(F.col("share") >= LEAK_SHARE)
+    sizes = questions.groupBy("item_id", "lowered").agg(F.countDistinct("at").alias("windows"))
+    held = consistent.groupBy("text_key", "item_id", "lowered").agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("held"))
+    share = F.max(F.col("held") / F.col("windows"))
+    return held.join(sizes, ["item_id", "lowered"]).groupBy("text_key", "item_id").agg(share.alias("share")).where(F.col("share") >= LEAK_SHARE)
 
 
 def leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -81,6 +81,32 @@ def test_changed_questions_are_found(spark, odd_docs):
     assert decontaminate.leaked_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def leak_shares(spark, question, texts):
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    shares = {r.doc_id: r.share for r in decontaminate.leaked_documents(docs, benchmark).collect()}
+    return [shares.get(k, 0) for k in range(len(texts))]
+
+
+def test_copies_in_any_letter_case_are_found(spark):
+    changed = QUESTION.replace("60", "85").replace("9", "7")
+    texts = [QUESTION.lower(), QUESTION.upper(), QUESTION.title(), changed.lower(), "a train goes to a place"]
+    assert leak_shares(spark, QUESTION, texts) == [1, 1, 1, 1, 0]
+    street = "die große straße ist weiß"
+    assert leak_shares(spark, street, [street.upper()]) == [1]
+
+
+def test_whole_numbers_and_full_names_are_changed_as_one(spark):
+    question = "Anna Smith pays 3.5 euros for each of 1,250 cups and John F. Kennedy pays 12 for all"
+    changed = question.replace("3.5", "4").replace("1,250", "90").replace("Anna Smith", "Bo").replace("John F. Kennedy", "Maria Lee")
+    assert leak_shares(spark, question, [changed, changed.replace("pays", "gets")]) == [1, 0]
+
+
+def test_lists_of_numbers_match_by_their_words(spark):
+    assert leak_shares(spark, "2 4 8 16 32 64", ["so 2 4 8 16 32 64 it is", "so 3 5 7 11 13 17 it is"]) == [1, 0]
+    assert leak_shares(spark, "What is the mean of 1 2 3 4 5 6", ["What is the mean of 7 8 9 5 2 1"]) == [1]
+
+
 def test_likelihoods_are_normalised_and_beat_independent_words(spark):
     texts = [" ".join((["ba", "be", "bi"] if k % 2 else ["ka", "ke", "ki"])[j * (k + 3) % 3] for j in range(80)) for k in range(300)]
     docs = spark.createDataFrame([*enumerate(texts), (300, None), (301, "new words")], "doc_id long, text string")
