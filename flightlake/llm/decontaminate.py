@@ -2,9 +2,10 @@
 
 Texts become templates: a number, a name or the unit after a number turns into a placeholder of
 its type. "1,250" is one number, and capitalised words in a row are one name. Windows of five
-template words are matched between texts and questions. For each place where they line up, the
-words behind the placeholders must correspond one way throughout: a question with "Anna" for
-"Bob" matches, one that mixes them up does not.
+template words are matched between texts and questions. For each place where they line up, a word
+of the question stands for one word of the text throughout, the one that most windows agree on.
+Windows that hold another word for it do not count; all others do. Different words of the
+question may stand for the same word, as new numbers can happen to be equal.
 
 Every text is read twice, as written and in lower case. The second reading knows no names and
 finds copies in any letter case. Windows of placeholders alone fit any list of numbers or names,
@@ -112,15 +113,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lined_up = suspected.join(questions.withColumnsRenamed({"at": "asked_at", "said": "asked"}), "window")
     place = ["text_key", "item_id", "lowered", "shift"]
     pairs = lined_up.select("text_key", "item_id", "lowered", (F.col("at") - F.col("asked_at")).alias("shift"), "asked_at", F.explode(F.arrays_zip("asked", "said")).alias("pair"))
-    # the words of one place correspond if no asked word stands for two said words, nor the reverse
-    places = pairs.groupBy(*place).agg(
-        F.collect_set("asked_at").alias("found"), F.collect_set("pair").alias("pairs")
+    # text_key and item_id decide the partition, so the groupings below need no further shuffle
+    spread = pairs.repartition("text_key", "item_id")
+    windows = F.collect_set("asked_at").alias("windows")
+    meanings = spread.groupBy(*place, F.col("pair.asked").alias("asked"), F.col("pair.said").alias("said")).agg(windows)
+    ranked = F.sort_array(F.collect_list(F.struct(F.size("windows").alias("n"), "said", "windows")), asc=False)
+    words = meanings.groupBy(*place, "asked").agg(ranked.alias("ranked")).select(
+        *place, F.flatten("ranked.windows").alias("found"), F.flatten(F.slice("ranked.windows", 2, F.size("ranked"))).alias("astray")
     )
-    consistent = places.where(
-        (F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.said")) == F.size("pairs"))
+    places = words.groupBy(*place).agg(
+        F.array_except(F.flatten(F.collect_list("found")), F.flatten(F.collect_list("astray"))).alias("found")
     )
     sizes = questions.groupBy("item_id", "lowered").agg(F.countDistinct("at").alias("windows"))
-    held = consistent.groupBy("text_key", "item_id", "lowered").agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("held"))
+    held = places.groupBy("text_key", "item_id", "lowered").agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("held"))
     share = F.max(F.col("held") / F.col("windows"))
     return held.join(sizes, ["item_id", "lowered"]).groupBy("text_key", "item_id").agg(share.alias("share")).where(F.col("share") >= LEAK_SHARE)
 

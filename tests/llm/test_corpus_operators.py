@@ -107,6 +107,13 @@ def test_lists_of_numbers_match_by_their_words(spark):
     assert leak_shares(spark, "What is the mean of 1 2 3 4 5 6", ["What is the mean of 7 8 9 5 2 1"]) == [1]
 
 
+def test_one_conflicting_word_costs_only_its_windows(spark):
+    question = f"Tom has 3 apples and buys 5 more while Ann has 3 pears. {QUESTION.lower()}"
+    texts = [question.replace("3 apples", "5 apples").replace("3 pears", "5 pears"), question.replace("3 pears", "4 pears")]
+    equal, one_changed = leak_shares(spark, question, texts)
+    assert equal > 0.8 and 0.8 < one_changed < 1
+
+
 def test_likelihoods_are_normalised_and_beat_independent_words(spark):
     texts = [" ".join((["ba", "be", "bi"] if k % 2 else ["ka", "ke", "ki"])[j * (k + 3) % 3] for j in range(80)) for k in range(300)]
     docs = spark.createDataFrame([*enumerate(texts), (300, None), (301, "new words")], "doc_id long, text string")
