@@ -67,8 +67,11 @@ PLACES = ("aside", "page", "article")
 #: The order of the numbers that describe a block.
 FEATURES = ("place", "words", "links", "words_before", "links_before", "words_after", "links_after")
 
-#: Elements whose content is never text.
-SILENT = ("script", "style", "head", "noscript", "template", "svg", "math", "iframe", "object", "select", "textarea", "canvas", "video", "audio")
+#: Elements whose content is never text. With the void elements they are all that a head can
+#: hold, so a head needs no end tag.
+SILENT = ("script", "style", "title", "noscript", "noframes", "template", "svg", "math", "iframe", "object", "select", "textarea", "canvas", "video", "audio")
+#: Those that reach to the end of the page if they are never closed.
+RAW = {"script", "style", "title", "noscript", "noframes", "iframe", "textarea"}
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "figcaption"}
 ARTICLE_TAGS = {"article", "main"}
 INLINE_TAGS = {
@@ -126,9 +129,11 @@ def blocks_of(html: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in ("svg", "math") and attributes.endswith("/"):
+            continue
         if tag in SILENT and not closing:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            at = end.end() if end else len(html) if tag in RAW else at
         elif tag == "a":
             in_link = not closing
         elif tag == "br":
@@ -143,7 +148,7 @@ def blocks_of(html: str) -> list[Block]:
             elif tag not in VOID_TAGS and tag not in ("p", "li"):
                 inside = place()
                 if tag in ASIDE_TAGS or ASIDE_MARKS.search(attributes):
-                    inside = PLACES.index("aside") if tag not in ("html", "body") else inside
+                    inside = PLACES.index("aside") if tag not in ("html", "head", "body") else inside
                 elif tag in ARTICLE_TAGS and inside:
                     inside = PLACES.index("article")
                 open_tags.append((tag, inside))

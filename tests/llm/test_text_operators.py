@@ -53,6 +53,11 @@ def test_main_text_leaves_surroundings_out():
     assert html_text.main_text(PAGE) == "Title & more\nFirst paragraph of the article, with a break.\nSecond."
 
 
+@pytest.mark.parametrize("old, new", [("</head>", ""), ("</head><body>", ""), ("<article>", "<article><svg/>"), ("<article>", '<article><math class="x" />'), ("<article>", "<article><svg>")])
+def test_missing_end_tags_hide_no_text(old, new):
+    assert html_text.main_text(PAGE.replace(old, new)) == html_text.main_text(PAGE) != ""
+
+
 @pytest.mark.parametrize("html", [None, "", "<div", "<!-- open", "<script>x", "</p></div>", "<a href='x", "<article></article>"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(html_text.main_text(html), str)
