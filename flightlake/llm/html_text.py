@@ -34,8 +34,15 @@ article  12 0.40  40 0.00  35 0.00  1
 article   1 1.00  40 0.00  55 0.00  1
 article 400 0.02   0 0.00   0 0.00  1
 article   6 0.00   0 0.00   0 0.00  1
+article  60 0.00  40 0.00   3 1.00  1
+article  25 0.00   8 0.00   5 1.00  1
+article   6 0.00  45 0.00   2 1.00  1
+article  70 0.00   3 1.00   4 1.00  1
 article   5 1.00  70 0.00   4 1.00  0
 article   4 1.00   5 1.00   6 1.00  0
+article   1 1.00  40 0.00   2 1.00  0
+article   1 1.00   2 1.00   1 1.00  0
+article   1 1.00   2 1.00  55 0.00  0
 article   6 1.00   4 1.00  12 0.00  0
 article   3 1.00   3 1.00   0 0.00  0
 page     70 0.00  10 0.00  55 0.00  1
@@ -44,7 +51,19 @@ page     25 0.00  40 0.00  30 0.00  1
 page      9 0.00  35 0.00  50 0.00  1
 page    200 0.00   2 1.00   3 1.00  1
 page     30 0.00   4 1.00  25 0.10  1
+page     55 0.00  60 0.00   3 1.00  1
+page     25 0.00   2 1.00   2 1.00  1
+page     80 0.00   4 1.00   1 1.00  1
+page     12 0.00  50 0.00   4 1.00  1
+page      2 0.00   3 1.00  70 0.00  1
+page      5 0.00  40 0.00  12 0.00  1
+page      1 0.00   0 0.00  12 0.00  1
+page      6 0.00  50 0.00   0 0.00  1
 page      2 1.00   1 1.00   2 1.00  0
+page      1 1.00  40 0.00   2 1.00  0
+page      1 1.00   2 1.00   1 1.00  0
+page      1 1.00   2 1.00   0 0.00  0
+page      1 1.00   2 1.00  55 0.00  0
 page      3 1.00   2 1.00  60 0.00  0
 page      8 0.90   6 1.00   5 1.00  0
 page      4 0.00   2 1.00   3 1.00  0
@@ -54,6 +73,8 @@ page      9 0.60   7 0.00   3 0.80  0
 page     20 0.80  30 0.00   5 1.00  0
 aside     1 1.00   1 1.00   1 1.00  0
 aside     1 1.00   2 1.00   9 0.00  0
+aside     1 1.00  40 0.00  55 0.00  0
+aside     6 1.00  90 0.00  80 0.00  0
 aside     8 0.00   1 1.00  12 0.00  0
 aside    15 0.00   4 1.00  60 0.00  0
 aside    40 0.00  60 0.00  35 0.00  0

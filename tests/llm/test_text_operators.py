@@ -58,6 +58,26 @@ def test_missing_end_tags_hide_no_text(old, new):
     assert html_text.main_text(PAGE.replace(old, new)) == html_text.main_text(PAGE) != ""
 
 
+TOPICS = '<ul><li><a href="/a">Rivers</a></li><li><a href="/b">Old towns</a></li><li><a href="/c">Weather</a></li></ul>'
+REPORT = ["The river rose in the night and people carried their goods up the hill.", "By noon the water had left the lower streets and the market opened again."]
+
+
+@pytest.mark.parametrize("place", ["article", "div"])
+@pytest.mark.parametrize("page", [
+    "<{0}><p>{1}</p><p>{2}</p></{0}><footer><a href='/i'>Imprint</a></footer>",
+    "<{0}><p>{1}</p><p>{2}</p></{0}>{3}",
+    "<{0}><p>{1}</p>{3}<p>{2}</p></{0}>",
+    "{3}<{0}><p>{1}</p><p>{2}</p>{3}</{0}>",
+    "<{0}><p>{1}</p><aside><a href='/s'>Shop</a></aside><p>{2}</p></{0}>",
+])
+def test_paragraphs_beside_links_are_kept(place, page):
+    for times in range(1, 13):
+        report = [" ".join([paragraph] * times) for paragraph in REPORT]
+        assert html_text.main_text(page.format(place, *report, TOPICS)) == "\n".join(report)
+        titled = page.replace("<p>{1}", "<h1>High water</h1><p>{1}")
+        assert html_text.main_text(titled.format(place, *report, TOPICS)) == "\n".join(["High water", *report])
+
+
 @pytest.mark.parametrize("html", [None, "", "<div", "<!-- open", "<script>x", "</p></div>", "<a href='x", "<article></article>"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(html_text.main_text(html), str)
