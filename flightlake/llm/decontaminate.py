@@ -44,11 +44,11 @@ WORDS = (
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Two rows a text, as written and ``lowered``, with ``words`` and ``template``. Upper case comes
-    first in lowering, as it writes "ß" as "SS". Each array is a column of its own before a lambda
+    """Two rows a text, as written and ``lowered``, with ``words`` and ``template``. The latter has
+    "ss" for "ß", which upper case writes as "SS". Each array is a column of its own before a lambda
     reads it by position, so that it is made once a row."""
     kept = [c for c in texts.columns if c != "text"]
-    readings = texts.select(*kept, F.posexplode(F.array("text", F.lower(F.upper("text")))).alias("lowered", "read"))
+    readings = texts.select(*kept, F.posexplode(F.array("text", F.replace(F.lower("text"), F.lit("ß"), F.lit("ss")))).alias("lowered", "read"))
     split = readings.select(*kept, "lowered", F.regexp_extract_all("read", F.lit(WORDS), F.lit(0)).alias("words")).where(F.size("words") > 0)
 
     def slot(word: Column, at: Column) -> Column:
