@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-The folder that holds ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from
-the ``TEST_DATA_DIR`` environment variable.
-"""
+"""The Spark session that all tests share."""
 
 from __future__ import annotations
 
@@ -13,14 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="flightlake-tests-")

@@ -1,4 +1,8 @@
-"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+"""The folders of test tables, and the comparison of a Spark result with a DuckDB statement over them.
+
+The folder that holds ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the ``TEST_DATA_DIR``
+environment variable.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,10 @@ TABLES = ("accident_extract", "accident_events", "fact_accident", "dim_time", "d
           "dim_aircraft", "dim_geography", "dim_phase", "dim_operation", "dim_weather")
 
 
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import data_dir
+from oracle import data_dir
 from flightlake.cli import main
 
 

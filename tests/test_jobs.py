@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle import data_dir
 from flightlake.operators.aggregates import correlation_matrix
 from flightlake.plans import cleaning, profiling, star, storage
 from flightlake.plans.schema import SOURCE_COLUMNS

@@ -71,7 +71,7 @@ def test_maker_stats_keeps_upper_case_unknown(spark):
 
 
 def test_views_are_registered_by_name(spark):
-    from conftest import data_dir
+    from oracle import data_dir
 
     folder = data_dir("sf0.001")
     fatal = reports.run_fatal_events(spark, folder)
