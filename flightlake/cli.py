@@ -19,11 +19,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlake.plans import analyses, cleaning, profiling, raw_analyses, reports, star
+from flightlake.plans import analyses, cleaning, profiling, raw_analyses, reports, star, warehouse
 from flightlake.sources import tables
 from flightlake.streaming.extract_stream import STATE_STORE, StreamPaths, start_extract_stream
 
-REPORT_MODULES = (reports, analyses, raw_analyses, profiling, cleaning, star)
+REPORT_MODULES = (reports, analyses, raw_analyses, profiling, cleaning, star, warehouse)
 
 
 def _raw(spark: SparkSession, path: str, csv: bool) -> DataFrame:
@@ -67,7 +67,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     spark = spark or SparkSession.builder.appName(f"flightlake-{args.command}").getOrCreate()
     if args.command == "refresh":
-        sizes = star.refresh_warehouse(spark, _raw(spark, args.raw, args.csv), args.root)
+        sizes = warehouse.refresh_warehouse(spark, _raw(spark, args.raw, args.csv), args.root)
         result = {r.table_name: r.row_count for r in sizes.collect()}
     elif args.command == "clean":
         result = cleaning.write_silver(spark, _raw(spark, args.raw, args.csv), args.silver)

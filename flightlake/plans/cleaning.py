@@ -101,7 +101,7 @@ def first_records(clean: DataFrame) -> DataFrame:
 
 def to_silver(first: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
     """Rename the position to ``source_row``, stamp the load time, fix the schema."""
-    return (first.withColumn("created_at", F.lit(loaded_at).cast("timestamp"))
+    return (first.withColumn("created_at", F.lit(loaded_at).cast("timestamp_ntz"))
             .withColumnRenamed(ORDER_COLUMN, "source_row")
             .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields]))
 
@@ -262,7 +262,7 @@ def run_silver_merge_extract(spark: SparkSession, folder: str) -> DataFrame:
     path = tables.shared_work_dir(spark) + "/silver"
     tables.overwrite(tables.read_table(spark, folder, SILVER_TABLE), path)
     merged = merge_into_silver(spark, path, tables.read_table(spark, folder, RAW_TABLE))
-    return tables.conform(merged, SILVER_SCHEMA)
+    return tables.conform(merged, SILVER_SCHEMA).withColumn("created_at", F.col("created_at").cast("timestamp"))
 
 
 

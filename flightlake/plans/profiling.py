@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.numbers import NUMBER_PATTERN
-from flightlake.functions.text import PROFILE_MISSING_TOKENS, is_missing, strip_text
+from flightlake.functions.text import PROFILE_MISSING_TOKENS, READ_MISSING_TOKENS, is_missing, strip_text
 from flightlake.operators import profile
 from flightlake.plans.analyses import _sql_number, _sql_present
 from flightlake.plans.schema import COUNT_COLUMNS, RAW_TABLE, SILVER_TABLE, SOURCE_COLUMNS
@@ -33,11 +33,14 @@ def _null(c: str):
 
 
 def schema_profile(raw: DataFrame) -> DataFrame:
-    """Per source column: rows, columns, non-missing values and plain numbers."""
+    """Per source column: rows, columns, non-missing values and plain numbers.
+
+    Missing is what a CSV reader would null, so that the profile describes the file as read.
+    """
     cols = list(SOURCE_COLUMNS)
     stats = profile.per_column(raw, cols, {
         "rows": lambda c: F.count(F.lit(1)),
-        "non_missing": lambda c: F.count_if(~_raw_missing(c)),
+        "non_missing": lambda c: F.count_if(~is_missing(F.col(c), READ_MISSING_TOKENS)),
         # text matching the plain-number pattern always parses, so the match decides
         "numeric": lambda c: F.count_if(F.coalesce(strip_text(c).rlike(NUMBER_PATTERN), F.lit(False))),
     })
@@ -49,7 +52,7 @@ def schema_profile(raw: DataFrame) -> DataFrame:
 
 SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(31 AS INTEGER) AS columns, "
-    f"CAST(count(*) FILTER (WHERE {_sql_present(c)}) AS BIGINT) AS non_missing, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {READ_MISSING_TOKENS}) AS BIGINT) AS non_missing, "
     f"CAST(count(*) FILTER (WHERE ({_sql_number(c)}) IS NOT NULL) AS BIGINT) AS numeric "
     f"FROM accident_extract" for c in SOURCE_COLUMNS)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField,
-    StructType, TimestampType,
+    StructType, TimestampNTZType,
 )
 
 # The 31 source columns, in file order.
@@ -77,7 +77,7 @@ CLEAN_SCHEMA = StructType(
 
 SILVER_SCHEMA = StructType(
     [StructField(c, _TYPES.get(c, StringType()), True) for c in SOURCE_COLUMNS]
-    + [StructField("created_at", TimestampType(), True),
+    + [StructField("created_at", TimestampNTZType(), True),
        StructField("source_row", LongType(), True)])
 
 # Star dimensions: table name, surrogate key, natural-key attributes (silver names).

@@ -135,10 +135,27 @@ def _point_table(spark: SparkSession, name: str, schema: StructType, path: str,
               + (f" COMMENT {_quote(about)}" if about else ""))
 
 
-def create_namespace(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create the catalog namespace if absent, at ``location`` when given."""
+def create_namespace(spark: SparkSession, database: str, location: str | None = None,
+                     description: str | None = None) -> None:
+    """Create the catalog namespace if absent, at ``location`` when given; store its description."""
     where = f" LOCATION {_quote(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database}{where}")
+    if description:
+        spark.sql(f"COMMENT ON SCHEMA {database} IS {_quote(description)}")
+
+
+def describe_layer(spark: SparkSession, database: str, names: Sequence[str]) -> DataFrame:
+    """What the catalog says about a layer, the named tables in it and their columns.
+
+    Columns: layer, table_name, column_name, data_type, description. The first two kinds of rows
+    leave the columns that do not apply empty.
+    """
+    rows = [(database, "", "", "", spark.catalog.getDatabase(database).description)]
+    for name in names:
+        rows.append((database, name, "", "", spark.catalog.getTable(f"{database}.{name}").description))
+        rows += [(database, name, c.name, c.dataType, c.description) for c in spark.catalog.listColumns(f"{database}.{name}")]
+    return spark.createDataFrame(
+        rows, "layer string, table_name string, column_name string, data_type string, description string")
 
 
 def insert_overwrite(df: DataFrame, name: str) -> None:

@@ -132,8 +132,9 @@ def start_extract_stream(spark: SparkSession, landing: str, paths: StreamPaths,
 
 
 def loaded_silver(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The silver rows loaded so far (all batches)."""
-    return tables.conform(spark.read.parquet(paths.silver), SILVER_SCHEMA)
+    """The silver rows loaded so far (all batches), their load time as an instant."""
+    silver = tables.conform(spark.read.parquet(paths.silver), SILVER_SCHEMA)
+    return silver.withColumn("created_at", F.col("created_at").cast("timestamp"))
 
 
 def fatal_feed(spark: SparkSession, paths: StreamPaths) -> DataFrame:

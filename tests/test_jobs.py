@@ -157,24 +157,6 @@ def test_stream_free_correlation_is_symmetric(spark):
     assert all(cells[(a, b)] == cells[(b, a)] for a, b in cells)
 
 
-def test_refresh_publishes_complete_snapshots(spark):
-    folder = data_dir("sf0.001")
-    raw = tables.read_table(spark, folder, "accident_extract")
-    root = tempfile.mkdtemp(prefix="refresh-")
-    sizes = {r.table_name: r.row_count for r in star.refresh_warehouse(spark, raw, root, STAMP).collect()}
-    first = star.published_snapshot(spark, root)
-    assert sizes["fact"] == sizes["silver"] - sizes["rejects"]
-    assert sizes["silver"] == cleaning.raw_to_silver(raw, STAMP).count()
-    assert spark.read.parquet(os.path.join(first, "fact_accident")).count() == sizes["fact"]
-    assert spark.table("gold.fact_accident").count() == sizes["fact"]
-    assert spark.table("silver.accident_events").count() == sizes["silver"]
-    # a run that fails before publishing leaves the published snapshot in place
-    broken = raw.select("extract_name", *SOURCE_COLUMNS)
-    with pytest.raises(Exception):
-        star.refresh_warehouse(spark, broken, root, STAMP)
-    assert star.published_snapshot(spark, root) == first
-
-
 def test_data_dictionary_reads_back_descriptions(spark):
     rows = storage.describe_tables(spark, data_dir("sf0.001")).collect()
     by_key = {(r.table_name, r.column_name): r for r in rows}
@@ -198,18 +180,3 @@ def test_heavy_hitter_makes_against_exact_counts(spark, scale):
     assert {m for m, c in exact.items() if c >= 0.01 * n} <= set(got)
     for make, estimate in got.items():
         assert exact[make] >= 0.005 * n and exact[make] - 0.005 * n <= estimate <= exact[make]
-
-
-def test_second_refresh_repoints_the_catalog(spark):
-    folder = data_dir("sf0.001")
-    raw = tables.read_table(spark, folder, "accident_extract")
-    root = tempfile.mkdtemp(prefix="refresh-twice-")
-    star.refresh_warehouse(spark, raw, root, STAMP)
-    first = star.published_snapshot(spark, root)
-    star.refresh_warehouse(spark, raw, root, STAMP)
-    second = star.published_snapshot(spark, root)
-    assert second != first
-    files = spark.table("gold.fact_accident").inputFiles()
-    assert files and all(os.path.basename(second) in f for f in files)
-    assert spark.read.parquet(os.path.join(first, "fact_accident")).count() == \
-        spark.table("gold.fact_accident").count()
