@@ -8,6 +8,7 @@ is collected to the driver and no Python runs per row.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -76,7 +77,7 @@ def clean_column(name: str, raw: Column) -> Column:
     return raw
 
 
-def clean_fields(raw: DataFrame) -> DataFrame:
+def clean_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed, normalised row per raw record (repeats kept).
 
     Missing-value tokens are nulled first (as a CSV reader would), then each
@@ -85,13 +86,13 @@ def clean_fields(raw: DataFrame) -> DataFrame:
     ``(count)`` qualifier); dates parse per value in three layouts; counts
     truncate toward zero with junk as 0; coordinates outside their range
     become null; the amateur flag is a yes/true test. ``airport_code`` is
-    kept as delivered.
+    kept as delivered. The columns named in ``keep`` follow unchanged.
     """
     cols = [F.col(ORDER_COLUMN).cast("bigint").alias(ORDER_COLUMN)]
     for name in SOURCE_COLUMNS:
         value = null_missing(F.col(name).cast("string"), READ_MISSING_TOKENS)
         cols.append(clean_column(name, value).cast(CLEAN_SCHEMA[name].dataType).alias(name))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def first_records(clean: DataFrame) -> DataFrame:
