@@ -12,11 +12,17 @@ finds copies in any letter case. Windows of placeholders alone fit any list of n
 so they match only by their words, and count only for questions that have no other windows.
 
 All of it is DataFrame expressions. A text or question of fewer words is one window; those
-without words match nothing. Rows with equal texts are judged once.
+without words match nothing. Rows with equal texts are judged once. Null texts and empty tables
+hold no leak; columns other than those named here are not read.
+
+The search over all texts hashes each word once and combines the hashes of five words. It may let
+too many texts through, never too few; the exact comparison reads only those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,20 +49,47 @@ WORDS = (
 )
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Two rows a text, as written and ``lowered``, with ``words`` and ``template``. The latter has
+def _readings(texts: DataFrame) -> DataFrame:
+    """Two rows a text, as written and ``lowered``, with ``words``. The latter has
     "ss" for "ß", which upper case writes as "SS". Each array is a column of its own before a lambda
     reads it by position, so that it is made once a row."""
     kept = [c for c in texts.columns if c != "text"]
     readings = texts.select(*kept, F.posexplode(F.array("text", F.replace(F.lower("text"), F.lit("ß"), F.lit("ss")))).alias("lowered", "read"))
-    split = readings.select(*kept, "lowered", F.regexp_extract_all("read", F.lit(WORDS), F.lit(0)).alias("words")).where(F.size("words") > 0)
+    return readings.select(*kept, "lowered", F.regexp_extract_all("read", F.lit(WORDS), F.lit(0)).alias("words")).where(F.size("words") > 0)
+
+
+def _slots(placeholders: Sequence[object], other: Callable[[Column], Column]) -> Column:
+    """Each of ``words`` as the placeholder of a number, name or unit, or as ``other`` gives it."""
+    number, name, unit = map(F.lit, placeholders)
 
     def slot(word: Column, at: Column) -> Column:
-        # digits sort before all letters, and so do the placeholders
-        unit = word.isin(*UNITS) & (F.get("words", at - 1) < ":")
-        return F.when(word < ":", "#number").when(F.lower(word) != word, "#name").when(unit, "#unit").otherwise(word)
+        # digits sort before all letters; the reading in lower case has no names
+        is_name = (F.col("lowered") == 0) & (F.lower(word) != word)
+        is_unit = word.isin(*UNITS) & (F.get("words", at - 1) < ":")
+        return F.when(word < ":", number).when(is_name, name).when(is_unit, unit).otherwise(other(word))
+
+    return F.transform("words", slot)
 
-    return split.withColumn("template", F.transform("words", slot))
+
+def _templates(texts: DataFrame) -> DataFrame:
+    """Readings with their ``template``; its placeholders sort before all letters, as digits do."""
+    return _readings(texts).withColumn("template", _slots(("#number", "#name", "#unit"), lambda word: word))
+
+
+def _search_keys(texts: DataFrame) -> DataFrame:
+    """A row for each place of each reading: a hash (``key``) of the five template words from there on.
+
+    The last hashes are exploded as they are made: for a column of them Spark would first filter
+    on its size, and work out all the steps below once more for that.
+    """
+
+    def paired(one: str, two: str, ahead: int) -> Column:
+        return F.zip_with(one, F.slice(two, F.lit(ahead + 1), F.size(two)), lambda a, b: F.xxhash64(a, b))
+
+    hashed = _readings(texts).withColumn("one", _slots((1, 2, 3), lambda word: F.xxhash64(word)))
+    kept = [c for c in texts.columns if c != "text"]
+    return (hashed.withColumn("two", paired("one", "one", 1)).withColumn("four", paired("two", "two", 2))
+            .select(*kept, "lowered", F.posexplode(paired("four", "one", 4)).alias("place", "key")))
 
 
 def _starts() -> Column:
@@ -102,12 +135,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` has item_id and text. ``share`` is the part of the question's windows found.
     """
     questions = _telling(_aligned(benchmark.select("item_id", "text").dropna().distinct())).checkpoint()
-    wanted = questions.select("window").distinct()
+    asked = _search_keys(benchmark.select("item_id", "text").dropna().distinct()).withColumn("at", F.col("place") + 1)
+    wanted = asked.join(questions, ["item_id", "lowered", "at"], "left_semi").select("key").distinct()
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     texts = with_text_key(docs.select("text").dropna())
-    hits = _templates(texts).select("text_key", F.explode(F.transform(_starts(), _window_hash)).alias("window"))
-    suspects = hits.join(wanted, "window", "left_semi").select("text_key").distinct()
+    suspects = _search_keys(texts).select("text_key", "key").join(wanted, "key", "left_semi").select("text_key").distinct()
     suspected = _aligned(texts.join(suspects, "text_key", "left_semi").dropDuplicates(["text_key"])).drop("lowered", "worded")
 
     lined_up = suspected.join(questions.withColumnsRenamed({"at": "asked_at", "said": "asked"}), "window")
@@ -132,14 +165,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question, with the question and the share of it found."""
-    return with_text_key(docs).join(leaks(docs, benchmark), "text_key").select("doc_id", "item_id", "share")
+    return with_text_key(docs.select("doc_id", "text")).join(leaks(docs, benchmark), "text_key").select("doc_id", "item_id", "share")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark question, unchanged."""
-    found = leaks(docs, benchmark).select(F.col("text_key").alias("leaked_key")).distinct()
-    keyed = docs.withColumn("leaked_key", F.struct(F.xxhash64("text"), F.length("text")))
-    return keyed.join(found, "leaked_key", "left_anti").select(*docs.columns)
+    found = leaks(docs, benchmark).select("text_key").distinct()
+    keyed = with_text_key(docs.select(F.struct("*").alias("row"), "text"))
+    return keyed.join(found, "text_key", "left_anti").select("row.*")
 
 
 def run_leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,6 +79,11 @@ def test_changed_questions_are_found(spark, odd_docs):
     assert found == {(200, 7), (202, 7), (204, 7)}
     assert decontaminate.without_leaks(docs, benchmark).count() == docs.count() - 3
     assert decontaminate.leaked_documents(docs, benchmark.limit(0)).count() == 0
+    clashing = docs.selectExpr("*", "1 AS item_id", "2 AS share", "3 AS text_key", "4 AS row")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.leaked_documents(clashing, benchmark).collect()} == found
+    clean = decontaminate.without_leaks(clashing, benchmark)
+    assert clean.columns == clashing.columns and clean.count() == docs.count() - 3
+    assert {(r.text_key, r.row) for r in clean.collect()} == {(3, 4)}
 
 
 def leak_shares(spark, question, texts):
