@@ -5,7 +5,8 @@ word count and link density, those of its neighbours, and what its enclosing ele
 marked as. A decision tree, grown from a small labelled table of such blocks, tells article
 text from menus, notices, adverts, comments and other surroundings.
 
-A null or empty page, or one without article text, gives an empty text.
+A null or empty page, or one without article text, gives an empty text. Pages of any length are
+read whole, and repeated rows give a text each.
 """
 
 from __future__ import annotations
@@ -100,9 +101,12 @@ INLINE_TAGS = {
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Words in an element's class, id or role that mark it as surroundings of the article.
+#: No article belongs into these, so one that starts inside them ends their effect.
+LOOSE_ASIDE_TAGS = {"nav", "form"}
+#: Words in an element's class, id or role that mark it as surroundings of the article. Names such
+#: as "has-sidebar" tell what the element holds or lacks, not what it is.
 ASIDE_MARKS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|"
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bwithout[-_])(?<!\bno[-_])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|"
     r"footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|popup|promo|recommended|related|"
     r"replies|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])",
     re.IGNORECASE,
@@ -110,6 +114,9 @@ ASIDE_MARKS = re.compile(
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^<>]*)>", re.DOTALL)
 
 
+HREF = re.compile(r"\bhref\b", re.IGNORECASE)
+
+
 @dataclass
 class Block:
     text: str
@@ -123,7 +130,7 @@ def blocks_of(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[tuple[str, int, bool]] = []
     in_link = False
 
     def place() -> int:
@@ -156,7 +163,7 @@ def blocks_of(html: str) -> list[Block]:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html) if tag in RAW else at
         elif tag == "a":
-            in_link = not closing
+            in_link = not closing and HREF.search(attributes) is not None
         elif tag == "br":
             add(" ")
         elif tag not in INLINE_TAGS:
@@ -167,12 +174,14 @@ def blocks_of(html: str) -> list[Block]:
                         del open_tags[k:]
                         break
             elif tag not in VOID_TAGS and tag not in ("p", "li"):
-                inside = place()
-                if tag in ASIDE_TAGS or ASIDE_MARKS.search(attributes):
-                    inside = PLACES.index("aside") if tag not in ("html", "head", "body") else inside
-                elif tag in ARTICLE_TAGS and inside:
+                inside, strict = open_tags[-1][1:] if open_tags else (PLACES.index("page"), False)
+                marked = ASIDE_MARKS.search(attributes) is not None
+                if tag in ASIDE_TAGS or marked:
+                    if tag not in ("html", "head", "body"):
+                        inside, strict = PLACES.index("aside"), strict or marked or tag not in LOOSE_ASIDE_TAGS
+                elif tag in ARTICLE_TAGS and not strict:
                     inside = PLACES.index("article")
-                open_tags.append((tag, inside))
+                open_tags.append((tag, inside, strict))
     add(html[at:])
     close_block()
     return blocks

@@ -26,19 +26,63 @@ NAMES = {
     "gpl": "general public license",
 }
 
-#: Notices: a text that holds one is released under the licence.
+_VERSION = "[[version]] [[v]] [[1]] [[2]] [[3]] [[4]] [[0]] [[5]]"
+_BSD_CLAUSES = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+    "conditions are met [[1]] redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer [[2]] redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+    "the following disclaimer in the documentation and or other materials provided with the distribution "
+)
+_BSD_NAMES = (
+    "[[3]] neither the name of <<12>> nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission "
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by <<12>> as is and any express or implied warranties including but not limited to the implied "
+    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<12>> be liable for any "
+    "direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute "
+    "goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether in "
+    "contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if "
+    "advised of the possibility of such damage"
+)
+_CC_VARIANTS = {
+    "cc-by": ("", ""), "cc-by-sa": ("sa", "sharealike"), "cc-by-nd": ("nd", "noderivatives"), "cc-by-nc": ("nc", "noncommercial"),
+    "cc-by-nc-sa": ("nc sa", "noncommercial sharealike"), "cc-by-nc-nd": ("nc nd", "noncommercial noderivatives"),
+}
+
+#: Notices: a text that holds one is released under the licence. Licences that are given in full
+#: have all their wording here, so a text that adds or drops a condition is another licence.
 NOTICES = (
     ("mit", "[[this <<2>> is]] [[released]] [[licensed]] under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files [[the software]] to deal in the software without restriction"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+            "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
+            "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+            "furnished to do so subject to the following conditions the above copyright notice and this permission notice [[including "
+            "the next paragraph]] shall be included in all copies or substantial portions of the software the software is provided as "
+            "is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness "
+            "for a particular purpose and noninfringement in no event shall <<12>> be liable for any claim damages or other liability "
+            "whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or "
+            "other dealings in the software"),
     ("apache", "licensed under the apache license version <<2>>"),
     ("gpl", "licensed under the [[gnu]] [[lesser]] [[affero]] general public license [[as published by the free software foundation]] [[either]] version <<1>>"),
     ("gpl", "under the terms of the [[gnu]] general public license"),
-    ("cc-by-nc", "licensed under [[a]] [[the]] cc by nc [[sa]] [[nd]] [[<<2>>]]"),
-    ("cc-by", "licensed under [[a]] [[the]] creative commons attribution [[<<2>>]] [[international]] license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    *((label, f"licensed under [[a]] [[the]] cc by {short} {_VERSION}") for label, (short, _) in _CC_VARIANTS.items()),
+    *((label, f"licensed under [[a]] [[the]] creative commons attribution {name} {_VERSION} [[international]] [[unported]] [[public]] license")
+      for label, (_, name) in _CC_VARIANTS.items()),
+    ("bsd-2-clause", _BSD_CLAUSES + _BSD_DISCLAIMER),
+    ("bsd-3-clause", _BSD_CLAUSES + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+            "that the above copyright notice and this permission notice appear in all copies the software is provided as is and <<12>> "
+            "disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness in no "
+            "event shall <<12>> be liable for any special direct indirect or consequential damages or any damages whatsoever resulting "
+            "from loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in "
+            "connection with the use or performance of this software"),
 )
 
+#: A notice after one of these words is denied; the words in ``BETWEEN`` may stand between them.
+DENIALS = {b"not", b"never", b"no", b"cannot", b"t"}
+BETWEEN = {b"released", b"licensed", b"distributed", b"available", b"provided", b"published", b"offered", b"is", b"are", b"be", b"been", b"longer", b"yet"}
+
 SCAN_TYPE = "struct<n_words:bigint,names:array<struct<word:bigint,label:string>>,notices:array<string>>"
 
 #: Bytes of UTF-8: letters in lower case, other ASCII signs as blanks.
@@ -102,10 +146,11 @@ class TokenAutomaton:
             at += 1
         return end
 
-    def places(self, words: list[bytes]) -> list[int]:
-        """Every place where an accepted stretch starts."""
+    def stretches(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """Start and end of the longest accepted stretch at every place that starts one."""
         first = {word for state in self._reach({0}) if state < len(self.steps) for word in self.steps[state]}
-        return [at for at, word in enumerate(words) if (word in first or None in first) and self.match(words, at) is not None]
+        starts = (at for at, word in enumerate(words) if word in first or None in first)
+        return [(at, end) for at in starts if (end := self.match(words, at)) is not None]
 
 
 @lru_cache(maxsize=1)
@@ -116,13 +161,27 @@ def _automata() -> tuple[list[TokenAutomaton], list[TokenAutomaton]]:
     )
 
 
+def _is_denied(words: list[bytes], start: int) -> bool:
+    while start and words[start - 1] in BETWEEN:
+        start -= 1
+    return start > 0 and words[start - 1] in DENIALS
+
+
+def _granted(words: list[bytes], found: list[tuple[int, int, str]]) -> set[str]:
+    """Labels of the notices that are not denied; of several at one place the longest counts."""
+    longest: dict[int, int] = {}
+    for start, end, _ in found:
+        longest[start] = max(end, longest.get(start, 0))
+    return {label for start, end, label in found if end == longest[start] and not _is_denied(words, start)}
+
+
 def scan(text: str | None) -> dict:
     """Names found with their word positions, and the labels of notices found."""
     words = words_of(text)
     names, notices = _automata()
     present = set(words)
-    named = [(place, a.label) for a in names if a.key in present for place in a.places(words)]
-    stated = sorted({a.label for a in notices if a.key in present and a.places(words)})
+    named = [(place, a.label) for a in names if a.key in present for place, _ in a.stretches(words)]
+    stated = sorted(_granted(words, [(*place, a.label) for a in notices if a.key in present for place in a.stretches(words)]))
     return {"n_words": len(words), "names": [{"word": w, "label": label} for w, label in sorted(named)], "notices": stated}
 
 

@@ -5,7 +5,11 @@ cannot do without: at-signs, plus signs, digits, schemes and identifier cues. Fr
 anchor a local parser expands to the left and right, fixes the boundaries and validates
 what it found. Spans are code-point offsets, end exclusive. Spans of one kind never overlap.
 
-Null and empty texts have no spans.
+An account or secret follows its cue, as in ``token = ...``, and must have the form of one: an
+IBAN its check digits, an account number at least five digits, a secret letters mixed with digits
+or, from eight characters on, with other signs. Plain words after a cue are no secrets.
+
+Null and empty texts have no spans. Texts of any length are read whole, in time in proportion to it.
 """
 
 from __future__ import annotations
@@ -24,8 +28,9 @@ FORM_KINDS = KINDS[:4]
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
-#: Words that announce a secret or an account identifier.
-CUES = ("password", "passwd", "token", "secret", "api_key", "apikey", "account", "iban", "ssn", "passport")
+#: Words that announce a secret, and those that announce an account identifier.
+SECRET_CUES = ("password", "passwd", "token", "secret", "api_key", "apikey")
+NUMBER_CUES = ("account", "iban", "ssn", "passport")
 
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 SCHEME_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-"
@@ -35,7 +40,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 REST_OF_URL = re.compile(r"://[^\s<>\"'|]*[^\s<>\"'|.,;:!?)\]]")
-IDENTIFIER = re.compile(r"[A-Za-z]*(?: (?:number|no\.?))?[ \t]{0,3}[:=#][ \t]{0,3}[\"']?([^\s\"'|,;]{4,})")
+AFTER_CUE = re.compile(r"[A-Za-z_]{0,30}(?: (?:number|no\.?))?[ \t]{0,3}[:=#][ \t]{0,3}[\"']?")
+SECRET = re.compile(r"[^\s\"'|,;]{4,}")
+ACCOUNT_NUMBER = re.compile(r"[A-Z]{0,3}[0-9](?:[ -]?[0-9]|[A-Z]){4,29}(?![A-Za-z0-9])")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 
 
 def _luhn(digits: str) -> bool:
@@ -43,6 +51,23 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """Where the longest IBAN with right check digits ends; words in capitals may follow it."""
+    if not (found := IBAN.match(text, start)):
+        return None
+    for end in range(found.end(), start + 14, -1):
+        number = text[start:end].replace(" ", "")
+        if text[end - 1] != " " and len(number) >= 15 and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            return end
+    return None
+
+
+def _is_secret(text: str) -> bool:
+    letters = any(map(str.isalpha, text))
+    signs = len(text) >= 8 and any(c in "!#$%&*+?@^~" for c in text)
+    return any(c in "0123456789" for c in text) and (letters or len(text) >= 6) or letters and signs
+
+
 class _Finder:
     """Spans of one text; ``ends`` holds how far each kind has been read."""
 
@@ -51,6 +76,7 @@ class _Finder:
         self.spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
         self.ends = dict.fromkeys(KINDS, 0)
         self.last_at = 0
+        self.plain_until = 0
 
     def email(self, at: int) -> None:
         left = max(self.ends["email"], self.last_at)
@@ -81,11 +107,32 @@ class _Finder:
         if start < at and (rest := REST_OF_URL.match(self.text, at)):
             self._add("url", start, rest.end())
 
-    def account(self, at: int) -> None:
-        """``at``: where the cue starts. The span is the identifier, without its cue."""
+    def _identifier(self, at: int) -> int | None:
+        """Where the identifier starts that the cue at ``at`` announces."""
         alone = at == 0 or not self.text[at - 1].isalnum()
-        if alone and at >= self.ends["account"] and (found := IDENTIFIER.match(self.text, at)):
-            self._add("account", found.start(1), found.end(1))
+        found = AFTER_CUE.match(self.text, at) if alone and at >= self.ends["account"] else None
+        return found.end() if found else None
+
+    def secret(self, at: int) -> None:
+        """The span is the secret, without its cue and without a full stop or bracket after it."""
+        start = self._identifier(at)
+        if start is None or start < self.plain_until or not (found := SECRET.match(self.text, start)):
+            return
+        end = start + len(found[0].rstrip(".:)]}>"))
+        if _is_secret(self.text[start:end]):
+            self._add("account", start, end)
+        else:
+            self.plain_until = found.end()  # no part of it can be a secret either
+
+    def account(self, at: int) -> None:
+        start = self._identifier(at)
+        if start is None:
+            return
+        end = _iban_end(self.text, start)
+        if end is None and (found := ACCOUNT_NUMBER.match(self.text, start)) and sum(c in "0123456789" for c in found[0]) >= 5:
+            end = found.end()
+        if end is not None:
+            self._add("account", start, end)
 
     def _add(self, kind: str, start: int, end: int, valid: bool = True) -> None:
         self.ends[kind] = end
@@ -102,9 +149,10 @@ def _anchors():
         automaton.add_word(sign, (parser, len(sign)))
     for digit in "0123456789":
         automaton.add_word(digit, (_Finder.digit, 1))
-    for cue in CUES:
-        for written in (cue, cue.capitalize(), cue.upper()):
-            automaton.add_word(written, (_Finder.account, len(written)))
+    for cues, parser in ((SECRET_CUES, _Finder.secret), (NUMBER_CUES, _Finder.account)):
+        for cue in cues:
+            for written in (cue, cue.capitalize(), cue.upper()):
+                automaton.add_word(written, (parser, len(written)))
     automaton.make_automaton()
     return automaton
 

@@ -5,7 +5,9 @@ over all labelled documents; from those sums come a mean and a shrunken covarian
 class. A text's score is the probability of the good class, from the difference of the two
 Mahalanobis log-densities, which use Cholesky factors computed once.
 
-Null and empty texts have statistics like any other text and get a score.
+Null and empty texts have statistics like any other text and get a score. Texts of any length are
+read whole; repeated rows count as often as they occur. Without labelled documents of both classes
+every score is 0.5.
 """
 
 from __future__ import annotations
@@ -94,7 +96,7 @@ class QualityModel:
 def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
     """Fit on the documents whose ``labels`` row has quality 0 or 1; only class sums reach the driver.
 
-    Raises ValueError if a class has no labelled document.
+    If a class has no labelled document, the model is neutral: every text scores 0.5.
     """
     d = len(STATISTICS)
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
@@ -103,7 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> Qua
     seconds = [F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(d) for j in range(i, d)]
     sums = rows.groupBy("quality").agg(F.count(F.lit(1)), *firsts, *seconds).orderBy("quality").collect()
     if len(sums) < 2:
-        raise ValueError("labelled documents of both classes are needed")
+        return QualityModel(np.zeros((2, d)), np.zeros((2, d, d)), np.zeros(2))
     means, factors, weights = [], [], []
     for _, n, *values in sums:
         mean = np.array(values[:d]) / n
@@ -121,9 +123,10 @@ def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> Qua
 def held_out_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """Score every document by a model that has not seen the labels of one fold of ids.
 
-    ``held_out`` marks that fold, so that accuracy can be measured on it.
+    ``held_out`` marks that fold, so that accuracy can be measured on it. Documents without an id
+    belong to it, as they have no label.
     """
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
     model = fit(docs.where(fold != 0), labels)
     scored = docs.select("doc_id", (fold == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))

@@ -147,8 +147,9 @@ def test_quality_of_odd_rows(odd_docs, no_docs, spark):
     labels = spark.createDataFrame([(4, 1), (5, 1), (9, 1), (7, 0), (8, 0), (3, None)], "doc_id long, quality int")
     scores = [r.score for r in quality.held_out_scores(odd_docs, labels).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
-    with pytest.raises(ValueError, match="both classes"):
-        quality.fit(no_docs, labels)
+    for docs, known in ((odd_docs, labels.limit(0)), (odd_docs, labels.where("quality = 1"))):
+        assert {r.score for r in quality.held_out_scores(docs, known).collect()} == {0.5}
+    assert quality.held_out_scores(no_docs, labels).count() == 0
 
 
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):

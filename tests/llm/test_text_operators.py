@@ -58,6 +58,14 @@ def test_missing_end_tags_hide_no_text(old, new):
     assert html_text.main_text(PAGE.replace(old, new)) == html_text.main_text(PAGE) != ""
 
 
+@pytest.mark.parametrize("old, new", [
+    ("<body>", '<body><form id="page">'), ("<body>", '<body><div class="layout has-sidebar">'), ("<body>", '<body><div id="page-with-nav">'),
+    ("<article>", '<article class="post has-comments">'), ("</nav>", ""), ("<article>", '<article><a name="top">'), ("<article>", '<a name="top"><main>'),
+])
+def test_wrappers_hide_no_article(old, new):
+    assert html_text.main_text(PAGE.replace(old, new)) == html_text.main_text(PAGE) != ""
+
+
 TOPICS = '<ul><li><a href="/a">Rivers</a></li><li><a href="/b">Old towns</a></li><li><a href="/c">Weather</a></li></ul>'
 REPORT = ["The river rose in the night and people carried their goods up the hill.", "By noon the water had left the lower streets and the market opened again."]
 
@@ -119,6 +127,21 @@ def test_personal_data_is_masked():
     assert pii.masked(None) is None and pii.masked("") == ""
 
 
+@pytest.mark.parametrize("text, found", [
+    # secrets and account numbers below are made up for the test
+    ("The token: something nice", []), ("Secret: nobody knows", []), ("password: (see below).", []), ("account: closed", []),
+    ("api_key = a1b2c3d4.", ["a1b2c3d4"]), ("Password: correct!horse", ["correct!horse"]), ("token=abc token=x7y8z9", ["x7y8z9"]),
+    ("IBAN: DE89 3704 0044 0532 0130 00 IS MINE", ["DE89 3704 0044 0532 0130 00"]), ("iban: DE88 ABCD EFGH IJKL MNOP QR", []),
+    ("Account number: 1234-5678-90 and", ["1234-5678-90"]), ("passport no. : X1234567", ["X1234567"]), ("account: 12", []),
+])
+def test_accounts_must_have_the_form_of_one(text, found):
+    assert [text[start:end] for kind, start, end in pii.spans_in(text) if kind == "account"] == found
+
+
+def test_many_cues_in_one_run_are_read_in_time():
+    assert [s for s in pii.spans_in("token=" * 200_000) if s[0] == "account"] == []
+
+
 def test_personal_data_report_of_odd_rows(odd_docs, no_docs):
     rows = pii.personal_data_report(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r.base_sha256 == hashlib.sha256(b"").hexdigest() for r in rows)
@@ -129,7 +152,33 @@ def test_template_regions():
     made = licenses.TokenAutomaton.compile("x", "under [[the]] apache license <<2>> end")
     for text, accepted in (("under the apache license 2 0 end", True), ("under apache license 2 end", True),
                            ("under apache license end", False), ("under that apache license 2 end", False)):
-        assert bool(made.places(licenses.words_of(text))) == accepted
+        assert bool(made.stretches(licenses.words_of(text))) == accepted
+
+
+def _wording(label: str) -> str:
+    """The longest template of a licence, with its free words filled in and optional parts left out."""
+    template = max((wording for name, wording in licenses.NOTICES if name == label), key=len)
+    return re.sub(r"<<\d+>>", "the authors", re.sub(r"\[\[.*?\]\]", "", template))
+
+
+@pytest.mark.parametrize("label", ["mit", "bsd-2-clause", "bsd-3-clause", "isc"])
+def test_licences_in_full_need_all_their_wording(label):
+    text = _wording(label)
+    assert licenses.scan("Copyright 2020 X. " + text.upper())["notices"] == [label]
+    words = text.split()
+    assert licenses.scan(" ".join(words[: len(words) // 2]))["notices"] == []
+    assert licenses.scan(" ".join([*words[:-40], "the software shall be used for good", *words[-40:]]))["notices"] == []
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("This tool is not released under the MIT License.", []), ("It isn't licensed under the MIT License", []),
+    ("Not free. This work is licensed under the MIT License", ["mit"]),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["cc-by-sa"]),
+    ("licensed under CC BY 4.0", ["cc-by"]), ("Licensed under CC BY-NC-ND 3.0", ["cc-by-nc-nd"]),
+    ("Licensed under the Creative Commons Attribution 2.5 License", ["cc-by"]),
+])
+def test_notices_in_short(text, labels):
+    assert licenses.scan(text)["notices"] == labels
 
 
 def test_license_report(spark, no_docs):
