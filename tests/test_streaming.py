@@ -95,3 +95,13 @@ def test_counts_survive_a_folder_without_data(spark, tmp_path):
     new = spark.createDataFrame([("a", dt.date(2001, 5, 1))], "event_id string, event_date date")
     update_yearly_counts(new, 0, paths)
     assert [tuple(r) for r in yearly_counts(spark, paths).collect()] == [(2001, 1)]
+
+
+def test_state_keeps_a_few_numbers_per_event(spark, tmp_path):
+    """Whole records would fill the executors as the history grows."""
+    landing, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "out"))
+    _deliver(spark, landing, "extract 1", [(1, "A", "2001-01-05", "0"), (2, "B", "2002-03-04", "2")])
+    start_extract_stream(spark, landing, paths).awaitTermination()
+    state = spark.read.format("statestore").load(paths.checkpoint)
+    assert state.count() == 2
+    assert "string" not in state.schema["value"].dataType.simpleString()
