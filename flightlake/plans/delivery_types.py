@@ -36,13 +36,15 @@ def delivery_types(records: DataFrame, files: DataFrame, columns: Sequence[str],
 
     ``records`` holds text columns with null for missing values, and the ``key`` of their file;
     ``files`` has a row per file, those without records included. Each file is reduced to
-    a few counts per column, which add up to those of all files, so records are read once and
-    their order does not matter.
+    a few counts per column, which add up to those of all files. These counts are stored, so
+    records are read once, and their order does not matter.
     """
-    counts = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("non_missing"),
-                       *[F.count_if(test).alias(name) for name, test in type_tests(F.col(c)).items()]).alias(c) for c in columns]
-    names = ["non_missing", *type_tests(F.lit(""))]
-    per_file = records.groupBy(key).agg(*counts).select(key, F.inline(F.array(*columns)))
+    values = records.select(key, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))).where("value IS NOT NULL")
+    tests = type_tests(F.col("value"))
+    names = ["non_missing", *tests]
+    per_file = values.groupBy(key, "column_name").agg(
+        F.count("value").alias("non_missing"), *[F.count_if(test).alias(name) for name, test in tests.items()]).checkpoint()
     overall = per_file.groupBy("column_name").agg(F.struct(*[F.sum(n).alias(n) for n in names]).alias("all_counts"))
     own = F.struct(*[F.coalesce(n, F.lit(0)).alias(n) for n in names])
     return (files.withColumn("column_name", F.explode(F.array(*map(F.lit, columns))))
