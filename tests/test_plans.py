@@ -6,6 +6,7 @@ import pytest
 
 from oracle import data_dir
 from flightlake.plans import analyses, cleaning, profiling, reports
+from flightlake.plans.schema import SOURCE_COLUMNS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -59,3 +60,9 @@ def test_first_record_is_a_partial_aggregation(spark):
     plan = _plan(first_records(cleaning.clean_fields(raw)))
     assert "Window" not in plan
     assert plan.count("Aggregate") >= 2, plan
+
+
+def test_cleaning_strips_each_text_once(spark):
+    raw = spark.createDataFrame([(1, *SOURCE_COLUMNS)], ["record_no", *SOURCE_COLUMNS])
+    plan = cleaning.clean_fields(raw).select("make")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1
