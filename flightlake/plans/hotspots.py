@@ -32,6 +32,14 @@ def _distance(to: dict[str, Column]) -> Column:
     return F.sqrt(sum((F.col(axis) - to[axis]) ** 2 for axis in AXES))
 
 
+def within_reach(searched: DataFrame, side: float, chord: float) -> DataFrame:
+    """Rows whose ``parent`` cell may hold a place near theirs: the surface crosses it, within the distance."""
+    centre = {a: (F.col(f"parent.{a}") + 0.5) * side for a in AXES}
+    reach = side * math.sqrt(3) / 2 + SLACK
+    height = F.sqrt(sum(c * c for c in centre.values())) - EARTH_RADIUS_KM
+    return searched.where((F.abs(height) <= reach) & (_distance(centre) <= chord + reach))
+
+
 def nearby_events(silver: DataFrame, within_km: float = 20.0) -> DataFrame:
     """Per located event: how many other events lie at most ``within_km`` away, and deaths in them.
 
@@ -54,20 +62,20 @@ def nearby_events(silver: DataFrame, within_km: float = 20.0) -> DataFrame:
     chord = 2 * EARTH_RADIUS_KM * math.sin(within_km / (2 * EARTH_RADIUS_KM))
     steps = F.array(*[F.struct(*[F.lit(n // 3 ** k % 3 - 1).alias(a) for k, a in enumerate(AXES)]) for n in range(27)])
     around = F.transform(steps, lambda s: cell(0, {a: s[a] for a in AXES}))
-    searched = places.select("latitude", "longitude", *AXES, F.explode(around).alias("parent"))
+    searched = within_reach(places.select("latitude", "longitude", *AXES, F.explode(around).alias("parent")), within_km, chord).drop(*AXES)
     found = []
     for level in range(LEVELS):
         cells = (places.groupBy(cell(level).alias("cell"), cell(max(level - 1, 0)).alias("parent"))
                  .agg(F.sum("events").alias("events"), F.sum("deaths").alias("deaths")))
         side = within_km / SPLIT ** level
         reach = side * math.sqrt(3) / 2 + SLACK
-        met = searched.join(cells, "parent").withColumn(
+        met = _on_sphere(searched.join(cells, "parent")).withColumn(  # positions are cheaper to work out again than to send
             "distance", _distance({a: (F.col(f"cell.{a}") + 0.5) * side for a in AXES}))
         found.append(met.where(F.col("distance") <= chord - reach).select("latitude", "longitude", "events", "deaths"))
         on_limit = (F.col("distance") > chord - reach) & (F.col("distance") <= chord + reach)
-        searched = met.where(on_limit).select("latitude", "longitude", *AXES, F.col("cell").alias("parent"))
+        searched = met.where(on_limit).select("latitude", "longitude", F.col("cell").alias("parent"))
     others = places.select(cell(LEVELS - 1).alias("parent"), F.struct(*AXES).alias("other"), "events", "deaths")
-    near = searched.join(others, "parent").where(_distance({a: F.col(f"other.{a}") for a in AXES}) <= chord)
+    near = _on_sphere(searched.join(others, "parent")).where(_distance({a: F.col(f"other.{a}") for a in AXES}) <= chord)
     totals = near.select("latitude", "longitude", "events", "deaths")
     for part in found:
         totals = totals.unionByName(part)

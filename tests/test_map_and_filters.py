@@ -119,3 +119,22 @@ def test_inferred_types_per_file(spark):
     assert {r.file: r.non_missing for r in rows}["whole"] == 3
     nothing = delivery_types.delivery_types(records.limit(0), files, ["v"], "file").collect()
     assert len(nothing) == len(files.collect()) and all(r.overall_type is None and r.non_missing == 0 for r in nothing)
+
+
+def test_search_leaves_out_cells_without_surface(spark):
+    """Of the 27 cells around a place, most lie above or below the ground or too far away."""
+    cells = [(6371.0 * 0.6, 6371.0 * 0.48, 6371.0 * 0.64, (190 + a, 152 + b, 203 + c))
+             for a in range(3) for b in range(3) for c in range(3)]
+    rows = spark.createDataFrame(cells, "x double, y double, z double, parent struct<x: long, y: long, z: long>")
+    kept = {tuple(r.parent) for r in hotspots.within_reach(rows, 20.0, 20.0).collect()}
+    assert (191, 152, 203) in kept and len(kept) <= 18
+
+
+def test_types_read_the_records_once(spark, tmp_path):
+    path = str(tmp_path / "records")
+    spark.createDataFrame([(1, "7"), (1, None), (2, "x")], "file_no long, a string").write.parquet(path)
+    files = spark.createDataFrame([(1,), (2,), (3,)], "file_no long")
+    types = delivery_types.delivery_types(spark.read.parquet(path), files, ["a"], "file_no")
+    assert types.inputFiles() == []
+    found = {(r.file_no, r.non_missing, r.data_type, r.overall_type) for r in types.collect()}
+    assert found == {(1, 1, "bigint", "string"), (2, 1, "string", "string"), (3, 0, None, "string")}
