@@ -66,3 +66,14 @@ def test_cleaning_strips_each_text_once(spark):
     raw = spark.createDataFrame([(1, *SOURCE_COLUMNS)], ["record_no", *SOURCE_COLUMNS])
     plan = cleaning.clean_fields(raw).select("make")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("trim(") == 1
+
+
+def test_each_date_layout_is_parsed_in_one_place(spark):
+    """Rules repeated for every date column make the cleaning step too long for the JVM to compile."""
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = _plan(cleaning.run_clean_fields(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert [plan.count(f", {layout}, ") for layout in ("yyyy-M-d", "d-M-yyyy", "d/M/yyyy")] == [1, 1, 1]
