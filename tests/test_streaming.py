@@ -8,11 +8,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from flightlake.plans.cleaning import clean_fields
+from flightlake.plans.cleaning import clean_fields, extract_schema
 from flightlake.plans.schema import SOURCE_COLUMNS
 from flightlake.streaming.extract_stream import (
-    StreamPaths, fatal_feed, load_batch, loaded_silver, start_extract_stream, update_yearly_counts,
-    yearly_counts,
+    StreamPaths, fatal_feed, load_batch, loaded_silver, new_first_records, new_ids_stream, start_extract_stream,
+    update_yearly_counts, yearly_counts,
 )
 
 
@@ -105,3 +105,14 @@ def test_state_keeps_a_few_numbers_per_event(spark, tmp_path):
     state = spark.read.format("statestore").load(paths.checkpoint)
     assert state.count() == 2
     assert "string" not in state.schema["value"].dataType.simpleString()
+
+
+def test_first_records_are_fetched_without_sorting_records(spark, tmp_path):
+    """Sorting a batch's whole records would take memory in step with its files."""
+    landing = str(tmp_path / "landing")
+    _deliver(spark, landing, "extract_1", [(3, "A", "2001-01-05", "3"), (1, "B", "2001-01-05", "1")])
+    _deliver(spark, landing, "extract_2", [(2, "A", "2001-01-05", "2"), (2, "A", "2001-01-05", "2")])
+    new_ids_stream(spark.read.schema(extract_schema()).parquet(landing)).write.parquet(str(tmp_path / "ids"))
+    firsts = new_first_records(spark.read.parquet(str(tmp_path / "ids")), landing)
+    assert sorted((r.event_id, r.record_no, r.total_fatal_injuries) for r in firsts.collect()) == [("A", 2, 2), ("B", 1, 1)]
+    assert "Sort" not in firsts._jdf.queryExecution().executedPlan().toString()
