@@ -7,7 +7,7 @@ from flightlake.operators.aggregates import (
     box_stats, correlation_matrix, dense_rank_top, linear_trend, top_k, value_counts, with_share,
 )
 from flightlake.operators.profile import heavy_hitters
-from flightlake.operators.relational import build_dimension, keep_first, lookup_key
+from flightlake.operators.relational import build_dimension, keep_first, lookup_key, number_rows
 
 
 def test_box_stats_whiskers_and_outliers(spark):
@@ -130,3 +130,12 @@ def test_exact_quantiles_match_brute_force(spark):
                 assert q is None
             else:
                 assert abs(q - float(np.percentile(values, p * 100))) < 1e-9, (col, p)
+
+
+def test_steps_after_numbering_read_only_their_columns(spark):
+    """Seven dimensions are built from the numbered events, each from a few columns."""
+    rows = spark.createDataFrame([(3, "c", "x"), (1, "a", "y"), (2, "b", None)], "at long, name string, note string")
+    numbered = number_rows(rows, ["at"], "n")
+    assert sorted(tuple(r) for r in numbered.select("n", "name").collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    plan = numbered.select("n", "name")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "note" not in plan
