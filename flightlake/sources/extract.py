@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flightlake.functions.text import READ_MISSING_TOKENS, null_missing
+from flightlake.sources.tables import few_listing_tasks
 
 # Bytes 0x80..0x9F that Windows-1252 maps to printable characters, in byte
 # order, with undefined bytes (0x81, 0x8D, 0x8F, 0x90, 0x9D) kept as they are.
@@ -90,12 +91,13 @@ def _located_records(spark: SparkSession, path: str, headers: Mapping[str, str],
                      multi_line: bool, check_header: bool = True) -> DataFrame:
     """Parsed records with their file's rank and name, their split's start and their place in the task."""
     cp1252 = encoding.lower() in ("cp1252", "windows-1252")
-    raw = (spark.read.schema(text_schema(list(headers)))
-           .option("header", True).option("enforceSchema", not check_header)
-           .option("escape", '"').option("multiLine", multi_line)
-           .option("encoding", "ISO-8859-1" if cp1252 else encoding)
-           .option("mode", "PERMISSIVE")
-           .csv(path))
+    with few_listing_tasks(spark):
+        raw = (spark.read.schema(text_schema(list(headers)))
+               .option("header", True).option("enforceSchema", not check_header)
+               .option("escape", '"').option("multiLine", multi_line)
+               .option("encoding", "ISO-8859-1" if cp1252 else encoding)
+               .option("mode", "PERMISSIVE")
+               .csv(path))
     files = sorted(re.sub(SCHEME_PATTERN, "", f) for f in raw.inputFiles())
     ranks = spark.createDataFrame(list(enumerate(files)), "_rank long, _file string")
     if len(files) <= BROADCAST_FILES:

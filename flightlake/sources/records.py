@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.text import READ_MISSING_TOKENS, null_missing
 from flightlake.sources.extract import CP1252_HIGH, LATIN1_HIGH
+from flightlake.sources.tables import few_listing_tasks
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
 # A field after its comma: quoted and closed, quoted to the end, plain, or empty.
 _FIELD = rf'(?s),({_QUOTED}(?:"[^,]*+|\z)|[^",][^,]*+|)'
 _ENDS_INSIDE = rf'(?s)^(?:,(?:{_QUOTED}"[^,]*+|[^",][^,]*+|(?=,)))*+,{_QUOTED}\z'
 
+# Positions per block when records are numbered: few enough for a window to hold a block in memory.
+BLOCK_POSITIONS = 4000
+
 
 def _ends_inside(line: Column) -> Column:
     return F.concat(F.lit(","), line).rlike(_ENDS_INSIDE).cast("int")
@@ -35,7 +39,9 @@ def _ends_inside(line: Column) -> Column:
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their file, the start of their split and their place in it, and the quote state before each."""
     text = F.translate(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), LATIN1_HIGH, CP1252_HIGH)
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    with few_listing_tasks(spark):
+        delivered = spark.read.option("lineSep", "\n").text(path)
+    lines = delivered.select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"), text.alias("line"))
     outside, inside = _ends_inside(F.col("line")), _ends_inside(F.concat(F.lit('"'), F.col("line")))
@@ -86,6 +92,21 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
         "file", F.col("record").alias("position"), "record_text", field_values("record_text").alias("fields"))
 
 
+def number_records_of_files(records: DataFrame, name: str) -> DataFrame:
+    """Number records 1, 2, ... by ``file`` and ``position``, which must tell them apart, without sorting all of them.
+
+    Records are numbered inside blocks of a file; a table of one row per block gives each its offset.
+    """
+    block = ["file", "_block"]
+    blocks = records.withColumn("_block", F.floor(F.col("position") / BLOCK_POSITIONS))
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (blocks.groupBy(*block).agg(F.count(F.lit(1)).alias("_rows"))
+               .select(*block, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    within = Window.partitionBy(*block).orderBy("position")
+    return (blocks.withColumn("_row", F.row_number().over(within)).join(offsets, block)
+            .withColumn(name, F.col("_row") + F.col("_offset")).drop("_block", "_row", "_offset"))
+
+
 def field_values(record: str) -> Column:
     """The values of a record's fields."""
     quoted = rf'(?s)^({_QUOTED})"?'
