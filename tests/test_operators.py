@@ -139,3 +139,13 @@ def test_steps_after_numbering_read_only_their_columns(spark):
     assert sorted(tuple(r) for r in numbered.select("n", "name").collect()) == [(1, "a"), (2, "b"), (3, "c")]
     plan = numbered.select("n", "name")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "note" not in plan
+
+
+def test_steps_after_numbering_do_not_count_the_rows_again(spark):
+    rows = spark.createDataFrame([(2, "b"), (None, "z"), (2, "a"), (1, None)], "at long, name string")
+    numbered = number_rows(rows, ["at", "name"], "n")
+    assert sorted(tuple(r) for r in numbered.select("n", "at", "name").collect()) == [
+        (1, None, "z"), (2, 1, None), (3, 2, "a"), (4, 2, "b")]
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Window" not in plan
+    assert number_rows(rows.where("at > 9"), ["at"], "n").count() == 0
